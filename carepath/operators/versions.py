@@ -62,6 +62,7 @@ def rows_at_latest(df: DataFrame, keys: str | Sequence[str], order: str) -> Data
     so no window has to hold a whole key in one task.
     """
     keys = _as_list(keys)
-    latest = df.groupBy(*keys).agg(F.max(order).alias("_latest"))
-    cond = [df[k].eqNullSafe(latest[k]) for k in keys] + [df[order] == latest["_latest"]]
-    return df.join(latest, cond, "inner").select(*[df[c] for c in df.columns])
+    latest = (df.groupBy(*keys).agg(F.max(order).alias("_latest"))
+              .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_latest"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col(order) == F.col("_latest")]
+    return df.join(latest, cond, "inner").select(*df.columns)
