@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from carepath.plans import revenue
 from carepath.sources.tables import Tables
@@ -23,17 +24,15 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
 def test_first_line_allocation_sums_to_transaction_amounts(spark, sf_dir):
     t = Tables(spark, sf_dir)
     stage = revenue.ledger_lines(t)
-    # Lines of transactions whose first line is not voided carry the amount exactly once.
-    per_tx = stage.groupBy("transaction_id").agg({"charge_amt": "sum"}).withColumnRenamed(
-        "sum(charge_amt)", "allocated")
-    first = (t.ledger_line.dropDuplicates(["line_id"])
-             .filter("plan_id > 0 and service_date between date'2022-01-01' and date'2022-12-31'")
-             .groupBy("transaction_id").agg({"line_id": "min"}).withColumnRenamed("min(line_id)", "line_id")
-             .join(t.ledger_line.dropDuplicates(["line_id"]), "line_id")
-             .filter("lower(rtrim(detail_type)) <> 'voided charge [10]' and amount is not null")
-             .select("transaction_id", "amount"))
-    bad = first.join(per_tx, "transaction_id").filter("allocated <> amount")
-    assert bad.count() == 0
+    allocated = stage.groupBy("transaction_id").agg(F.sum("charge_amt").alias("allocated"))
+    lines = (t.ledger_line.dropDuplicates(["line_id"])
+             .filter("plan_id > 0 and service_date between date'2022-01-01' and date'2022-12-31'"))
+    firsts = (lines.groupBy("transaction_id").agg(F.min("line_id").alias("first_id"))
+              .join(lines.select(F.col("line_id").alias("first_id"), "amount", "detail_type"), "first_id")
+              .filter("lower(rtrim(detail_type)) <> 'voided charge [10]' and amount is not null")
+              .select("transaction_id", "amount"))
+    assert firsts.count() > 0
+    assert firsts.join(allocated, "transaction_id").filter("allocated <> amount").count() == 0
 
 
 def test_payer_monthly_total_rows_equal_sum_of_payers(spark, sf_dir):
