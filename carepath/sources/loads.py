@@ -71,10 +71,16 @@ def _one_per_key(df: DataFrame, key: Sequence[str], newest: str | None) -> DataF
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path``.
+
+    The folder itself is the test: a dynamic partition overwrite writes no
+    ``_SUCCESS`` marker, and reading an existing folder that holds no data
+    files under a declared schema gives an empty table, not an error.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    return fs.exists(hadoop_path)
 
 
 def merge_into_table(batch: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
@@ -93,8 +99,19 @@ def merge_into_table(batch: DataFrame, path: str, key: Sequence[str], schema: T.
         merged = _one_per_key(stored.unionByName(batch), key, newest)
     else:
         merged = _one_per_key(batch, key, newest)
+    return overwrite_partitions(merged, path, schema, partition_by)
+
+
+def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
+                         partition_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` by ``df``: only the partitions present in ``df`` when partitioned.
+
+    ``df`` may read the table it replaces; it is written to a fresh staging
+    folder first and then moved into place.
+    """
+    spark = df.sparkSession
     staging = scratch_path(spark, "merge-staging")
-    merged.write.mode("overwrite").parquet(staging)
+    df.select(*schema.fieldNames()).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     writer = staged.write.mode("overwrite")
     if partition_by is not None:

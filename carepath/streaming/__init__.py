@@ -1,0 +1 @@
+"""Structured Streaming jobs: extract files in, current-state tables out (see ``jobs``)."""

@@ -25,6 +25,9 @@ def test_charge_load_is_idempotent_and_partitioned(spark, sf_dir, scratch):
     loads.run_load(t.charge, loads.CHARGE_LOAD, scratch)
     again = loads.run_load(t.charge.filter(F.month("service_date") == 3), loads.CHARGE_LOAD, scratch)
     assert spark_rows(again.clean) == before
+    # Part of some months: the rest of those months must stay.
+    partial = loads.run_load(t.charge.filter(F.dayofmonth("service_date") <= 10), loads.CHARGE_LOAD, scratch)
+    assert spark_rows(partial.clean) == before
     months = {d for d in os.listdir(os.path.join(scratch, "clean")) if d.startswith("service_month=")}
     assert len(months) == n_months
 
