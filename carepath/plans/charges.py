@@ -140,14 +140,16 @@ def run_diagnosis_top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FLAG_DUPLICATE_CHARGES_SQL = """
 WITH c AS (SELECT DISTINCT transaction_id, account_id, batch_number, amount FROM charge)
-SELECT transaction_id, account_id, batch_number, amount, dup_count, CASE WHEN dup_count > 1 THEN 1 ELSE 2 END
+SELECT transaction_id, account_id, batch_number, amount, dup_count,
+       CASE WHEN dup_count > 1 THEN 1 ELSE 2 END AS duplicate_flag
 FROM (SELECT *, count(*) OVER (PARTITION BY account_id, batch_number, amount) AS dup_count FROM c)
 """
 
 LATE_POSTED_CHARGES_SQL = """
 WITH c AS (SELECT DISTINCT transaction_id, department_id, post_date, service_date, amount FROM charge),
 l AS (SELECT *, datediff('day', service_date, post_date) AS lag FROM c)
-SELECT department_id, date_trunc('month', post_date)::DATE, count(*), sum(amount), max(lag)
+SELECT department_id, date_trunc('month', post_date)::DATE AS post_month, count(*) AS late_charges,
+       sum(amount) AS late_amount, max(lag) AS max_lag_days
 FROM l WHERE lag > 30 GROUP BY ALL
 """
 

@@ -174,7 +174,7 @@ def _method_code_sql(v: str) -> str:
 
 
 CLASSIFY_CONTRACEPTION_TEXT_SQL = f"""
-SELECT value, {_method_code_sql('value')}, count(*) FROM flowsheet_value
+SELECT value, {_method_code_sql('value')} AS code, count(*) AS rows FROM flowsheet_value
 WHERE rtrim(measure_id) IN ('9303', '9304') GROUP BY value
 """
 
@@ -188,7 +188,8 @@ WITH acc AS (
 ids AS (SELECT DISTINCT inpatient_data_id FROM flowsheet_value),
 b AS (SELECT inpatient_data_id, value FROM acc WHERE m = '9303' AND rn = 1),
 a AS (SELECT inpatient_data_id, value FROM acc WHERE m = '9304' AND rn = 1)
-SELECT ids.inpatient_data_id, b.value, {_method_code_sql('b.value')}, a.value, {_method_code_sql('a.value')}
+SELECT ids.inpatient_data_id, b.value AS before_value, {_method_code_sql('b.value')} AS before_code,
+       a.value AS after_value, {_method_code_sql('a.value')} AS after_code
 FROM ids LEFT JOIN b USING (inpatient_data_id) LEFT JOIN a USING (inpatient_data_id)
 """
 
@@ -198,8 +199,10 @@ WITH v AS (
          row_number() OVER (PARTITION BY record_id, rtrim(measure_id) ORDER BY line DESC) AS rn
   FROM flowsheet_value WHERE lower(rtrim(is_accepted)) = 'y' AND rtrim(measure_id) IN ('11', '14', '5', '8')
 )
-SELECT record_id, min(inpatient_data_id), min(record_date),
-       max(value) FILTER (WHERE m = '11' AND rn = 1), max(value) FILTER (WHERE m = '14' AND rn = 1),
-       max(value) FILTER (WHERE m = '5' AND rn = 1), max(value) FILTER (WHERE m = '8' AND rn = 1)
+SELECT record_id, min(inpatient_data_id) AS inpatient_data_id, min(record_date) AS record_date,
+       max(value) FILTER (WHERE m = '11' AND rn = 1) AS height,
+       max(value) FILTER (WHERE m = '14' AND rn = 1) AS weight,
+       max(value) FILTER (WHERE m = '5' AND rn = 1) AS blood_pressure,
+       max(value) FILTER (WHERE m = '8' AND rn = 1) AS pulse
 FROM v GROUP BY record_id
 """

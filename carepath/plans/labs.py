@@ -93,17 +93,17 @@ WITH r AS (
 ),
 s AS (SELECT encounter_id, min(specimen_taken_date) AS specimen_date FROM lab_result
       WHERE encounter_id IS NOT NULL GROUP BY encounter_id)
-SELECT r.patient_id, r.encounter_id, r.category, r.description, r.lab_status, max(r.order_id),
-       any_value(s.specimen_date), max(r.result_time),
-       max(CASE WHEN lower(rtrim(r.is_abnormal)) = 'y' THEN 1 ELSE 0 END),
-       {", ".join(f"max(res) FILTER (WHERE kind = '{k}')" for k in KEY_TESTS)}
+SELECT r.patient_id, r.encounter_id, r.category, r.description, r.lab_status, max(r.order_id) AS order_id,
+       any_value(s.specimen_date) AS specimen_date, max(r.result_time) AS result_time,
+       max(CASE WHEN lower(rtrim(r.is_abnormal)) = 'y' THEN 1 ELSE 0 END) AS abnormal,
+       {", ".join(f"max(res) FILTER (WHERE kind = '{k}') AS {k}" for k in KEY_TESTS)}
 FROM r LEFT JOIN s ON s.encounter_id = r.encounter_id
 GROUP BY r.patient_id, r.encounter_id, r.category, r.description, r.lab_status
 """
 
 STANDING_ORDER_RESULTS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM lab_result)
-SELECT o.order_id, count(*), count(r.result), max(r.result_time)
+SELECT o.order_id, count(*) AS family_rows, count(r.result) AS results, max(r.result_time) AS latest_result_time
 FROM (SELECT DISTINCT order_id FROM l WHERE order_id IS NOT NULL) o
 JOIN l r ON r.order_id = o.order_id OR r.parent_order_id = o.order_id
 GROUP BY o.order_id

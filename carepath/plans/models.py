@@ -177,6 +177,7 @@ future AS (
   SELECT g::DATE AS forecast_date FROM bounds,
          generate_series(last_day + INTERVAL 1 DAY, last_day + INTERVAL 28 DAY, INTERVAL 1 DAY) AS s(g)
 )
-SELECT department_id, forecast_date, weekday, forecast, greatest(forecast - 1.2816 * sd, 0), forecast + 1.2816 * sd
+SELECT department_id, forecast_date, weekday, forecast, greatest(forecast - 1.2816 * sd, 0) AS lower,
+       forecast + 1.2816 * sd AS upper
 FROM profile JOIN future ON dayofweek(forecast_date) + 1 = weekday
 """

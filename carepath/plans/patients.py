@@ -100,8 +100,9 @@ SELECT patient_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
 """
 
 PRENATAL_OUTCOMES_SQL = """
-SELECT p.person_id, p.encounter_ref, p.pregnancy_number, p.hospital, o.encounter_ref, o.outcome, o.fetus_sex,
-       o.fetus_weight, o.hospital, o.labor_induction
+SELECT p.person_id, p.encounter_ref AS prenatal_encounter, p.pregnancy_number, p.hospital AS prenatal_hospital,
+       o.encounter_ref AS outcome_encounter, o.outcome, o.fetus_sex, o.fetus_weight, o.hospital AS outcome_hospital,
+       o.labor_induction
 FROM ob_record p JOIN ob_record o ON o.person_id = p.person_id
 WHERE lower(rtrim(p.record_kind)) = 'prenatal' AND p.hospital IS NOT NULL
   AND lower(rtrim(o.record_kind)) = 'outcome' AND o.person_id IS NOT NULL AND o.encounter_ref IS NOT NULL

@@ -189,8 +189,8 @@ FOLLOWUP_COHORT_SQL = f"""
 WITH c AS (SELECT DISTINCT transaction_id, encounter_id, patient_id, service_date, serv_provider_id,
                   billing_provider_id, upper(trim(cpt_code)) AS code FROM charge WHERE void_date IS NULL),
 e AS {_CURRENT_SQL}
-SELECT DISTINCT e.patient_id, e.encounter_id, e.contact_date, i.code, i.service_date, i.serv_provider_id,
-       i.billing_provider_id, f.service_date, f.code
+SELECT DISTINCT e.patient_id, e.encounter_id, e.contact_date, i.code AS index_code, i.service_date AS index_date,
+       i.serv_provider_id, i.billing_provider_id, f.service_date AS followup_date, f.code AS followup_code
 FROM c i JOIN e ON e.encounter_id = i.encounter_id
 JOIN c f ON f.patient_id = e.patient_id AND f.code LIKE 'D%'
   AND f.service_date BETWEEN e.contact_date + 1 AND e.contact_date + 30
@@ -206,16 +206,18 @@ WHERE flowsheet_data_id IN (SELECT inpatient_data_id FROM flowsheet_value
 ASSESSMENT_BY_PROVIDER_MONTH_SQL = f"""
 WITH k AS ({FOLLOWUP_COHORT_SQL}),
 k2 AS (SELECT * FROM k)
-SELECT k.billing_provider_id, p.provider_name, last_day(k.service_date) AS month_end,
-       count(*) FILTER (WHERE k.encounter_id IN (SELECT encounter_id FROM ({_ASSESSED_SQL}))), count(*)
+SELECT k.billing_provider_id, p.provider_name, last_day(k.index_date) AS month_end,
+       count(*) FILTER (WHERE k.encounter_id IN (SELECT encounter_id FROM ({_ASSESSED_SQL}))) AS numerator,
+       count(*) AS denominator
 FROM k LEFT JOIN provider p ON p.provider_id = k.billing_provider_id
 GROUP BY ALL
 """
 
 ASSESSMENT_PATIENT_COUNTS_SQL = f"""
 WITH k AS ({FOLLOWUP_COHORT_SQL})
-SELECT count(DISTINCT patient_id), count(DISTINCT encounter_id),
+SELECT count(DISTINCT patient_id) AS cohort_patients, count(DISTINCT encounter_id) AS cohort_encounters,
        count(DISTINCT patient_id) FILTER (WHERE patient_id IN (SELECT patient_id FROM ({_ASSESSED_SQL})))
+         AS assessed_patients
 FROM k
 """
 
@@ -229,8 +231,8 @@ v AS (
   FROM e WHERE lower(rtrim(appt_status)) = 'completed' AND contact_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
 )
 SELECT v.encounter_id, v.patient_id, p.patient_name, p.mrn, v.contact_date, v.department_id, d.department_name,
-       d.location_id, d.location_name, v.provider_id, pr.provider_name, v.hc,
-       CASE v.hc WHEN 1 THEN 'Met' WHEN 0 THEN 'Not Met' END
+       d.location_id, d.location_name, v.provider_id, pr.provider_name, v.hc AS height_captured,
+       CASE v.hc WHEN 1 THEN 'Met' WHEN 0 THEN 'Not Met' END AS status
 FROM v LEFT JOIN patient p ON p.patient_id = v.patient_id LEFT JOIN department d ON d.department_id = v.department_id
 LEFT JOIN provider pr ON pr.provider_id = v.provider_id
 """
@@ -239,8 +241,8 @@ EDUCATION_MINUTES_SQL = f"""
 WITH u AS (SELECT user_id FROM flowsheet_value WHERE measure_id = '7451' AND user_id IS NOT NULL
            GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),
 e AS {_CURRENT_SQL}
-SELECT DISTINCT e.encounter_id, e.patient_id, f.record_date, f.recorded_time, f.value, f.user_id,
-       p.provider_name, p.provider_type
+SELECT DISTINCT e.encounter_id, e.patient_id, f.record_date, f.recorded_time, f.value AS minutes, f.user_id,
+       p.provider_name AS recorder_name, p.provider_type
 FROM flowsheet_value f JOIN e ON e.flowsheet_data_id = f.inpatient_data_id
 LEFT JOIN provider p ON p.user_id = f.user_id
 WHERE f.measure_id = '7451' AND f.user_id = (SELECT user_id FROM u) AND f.record_date >= DATE '2022-01-01'
