@@ -158,14 +158,21 @@ def financial_encounter_detail(t: Tables, start: _dt.date | None = None, end: _d
         cond = cond & (F.col("service_date") <= F.lit(end))
     rows = billable.filter(cond)
 
-    codes = (t.charge.select("encounter_id", F.trim("cpt_code").alias("code"))
+    charges = t.charge.select("encounter_id", F.trim("cpt_code").alias("code"))
+    encounters = t.encounter
+    if start is not None or end is not None:
+        # A date range keeps a slice of the encounters: aggregate only those.
+        # Without one, nearly every encounter is in scope, and re-running the
+        # billable filter just to list its encounters would cost more than
+        # aggregating every encounter in one map-side-combined pass.
+        in_scope = rows.select("encounter_id").distinct()
+        charges = charges.join(in_scope, "encounter_id", "left_semi")
+        encounters = encounters.join(in_scope, "encounter_id", "left_semi")
+    codes = (charges
              .filter(F.col("encounter_id").isNotNull() & F.col("code").isNotNull())
-             .join(rows.select("encounter_id").distinct(), "encounter_id", "left_semi")
              .groupBy("encounter_id")
              .agg(F.array_join(F.array_sort(F.collect_set("code")), ", ").alias("encounter_codes")))
-    visit = current_encounters(t.encounter.join(rows.select("encounter_id").distinct(),
-                                                "encounter_id", "left_semi"),
-                               ["visit_type"])
+    visit = current_encounters(encounters, ["visit_type"])
     providers = t.provider.select(F.col("provider_id").alias("serv_provider_id"), "provider_name")
     departments = t.department.select("department_id", "department_name")
     patients = t.patient.select("patient_id", "mrn")

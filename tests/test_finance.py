@@ -27,6 +27,20 @@ def test_detail_matches_sql(spark, sf_dir, duck):
                 finance.FINANCIAL_ENCOUNTER_DETAIL_SQL)
 
 
+def test_detail_date_range_equals_filtered_full_run(spark, sf_dir):
+    """A ranged run aggregates only its encounters; the rows must not change."""
+    import datetime as dt
+    t = Tables(spark, sf_dir)
+    full = finance.financial_encounter_detail(t)
+    bounds = full.selectExpr("min(service_date) lo", "max(service_date) hi").first()
+    start = bounds.lo + dt.timedelta(days=(bounds.hi - bounds.lo).days // 3)
+    end = bounds.hi - dt.timedelta(days=(bounds.hi - bounds.lo).days // 3)
+    ranged = finance.financial_encounter_detail(t, start=start, end=end)
+    expected = full.filter((full.service_date >= start) & (full.service_date <= end))
+    assert ranged.count() > 0
+    assert sorted(spark_rows(ranged)) == sorted(spark_rows(expected))
+
+
 def test_detail_on_odd_rows(spark, odd_dir, duck_odd):
     assert_same(finance.run_financial_encounter_detail(spark, odd_dir), duck_odd,
                 finance.FINANCIAL_ENCOUNTER_DETAIL_SQL)
