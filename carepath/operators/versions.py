@@ -48,11 +48,17 @@ def current_encounters(encounter: DataFrame, columns: Sequence[str] | None = Non
 
 
 def distinct_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Drop exact re-sends whose key says they are copies (``dropDuplicates``).
-
-    Only valid where rows that share the key are known to be identical.
+    """Drop exact re-sends whose key says they are copies.
+
+    Only valid where rows that share the key are known to be identical.  Then a
+    whole-row ``distinct`` keeps the same rows as ``dropDuplicates(keys)`` but
+    plans as a hash aggregate with a map-side combine; ``dropDuplicates`` on a
+    subset keeps the other columns with ``first``, which falls back to a
+    sort-based aggregate once a column is a string or decimal.  ``keys`` stays
+    in the signature to document which columns make rows copies.
     """
-    return df.dropDuplicates(_as_list(keys))
+    _as_list(keys)
+    return df.distinct()
 
 
 def rows_at_latest(df: DataFrame, keys: str | Sequence[str], order: str) -> DataFrame:

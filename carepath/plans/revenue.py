@@ -39,11 +39,11 @@ LEDGER_COLUMNS = [
 
 def ledger_lines(t: Tables, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:
     """Insured detail lines in ``[start, end]`` with transaction amounts on the first line only."""
-    lines = distinct_by_key(
-        t.ledger_line.filter((F.col("plan_id") > 0)
-                             & F.col("service_date").between(F.lit(start), F.lit(end))),
-        "line_id")
-    first = lines.groupBy("transaction_id").agg(F.min("line_id").alias("first_line_id"))
+    in_range = t.ledger_line.filter((F.col("plan_id") > 0)
+                                    & F.col("service_date").between(F.lit(start), F.lit(end)))
+    lines = distinct_by_key(in_range, "line_id")
+    # Copies share their transaction, so the first line needs no de-duplication.
+    first = in_range.groupBy("transaction_id").agg(F.min("line_id").alias("first_line_id"))
     encounter_of = (t.charge.select("transaction_id", "encounter_id")
                     .dropDuplicates(["transaction_id"]))
     names = t.patient.select("patient_id", "patient_name")
