@@ -79,33 +79,46 @@ def registry_encounters(t: Tables, as_of: _dt.date = DEFAULT_AS_OF,
             .select(*STAGE_COLUMNS))
 
 
+def multi_visit_days(population: DataFrame) -> DataFrame:
+    """Patient-days with two or more population encounters: ``day_visits`` and ``day_visit_types``.
+
+    A plain aggregate, combined map-side, so a patient with many visits never
+    puts a whole partition's rows behind one window.  Rows without a patient
+    belong to no patient-day.
+    """
+    return (population.filter(F.col("patient_id").isNotNull())
+            .groupBy("patient_id", "contact_date")
+            .agg(F.count("*").alias("day_visits"),
+                 F.array_join(F.array_sort(F.collect_list("visit_type")), ", ").alias("day_visit_types"))
+            .filter(F.col("day_visits") >= 2))
+
+
 def mark_same_day(population: DataFrame) -> DataFrame:
-    """Adds ``day_visits``, ``visit_seq`` and ``day_visit_types`` per patient-day.
+    """Rows on multi-visit patient-days, with ``day_visits``, ``visit_seq`` and ``day_visit_types``.
 
-    A row without a patient gets ``day_visits`` 0.  Position in the day is
-    ordered by appointment time, then ``date_order``, then encounter id, NULLs first.
+    Position in the day is ordered by appointment time, then ``date_order``,
+    then encounter id, NULLs first.  The window sees only rows of multi-visit
+    days, which the join has already partitioned by patient and day.
     """
-    day = Window.partitionBy("patient_id", "contact_date")
-    ordered = day.orderBy(F.col("appt_time").asc_nulls_first(), F.col("date_order").asc_nulls_first(),
-                          F.col("encounter_id").asc_nulls_first())
-    has_patient = F.col("patient_id").isNotNull()
-    return population.select(
-        "*",
-        F.when(has_patient, F.count("*").over(day)).otherwise(F.lit(0)).alias("day_visits"),
-        F.row_number().over(ordered).cast("int").alias("visit_seq"),
-        F.array_join(F.array_sort(F.collect_list("visit_type").over(day)), ", ").alias("day_visit_types"))
+    days = multi_visit_days(population)
+    ordered = (Window.partitionBy("patient_id", "contact_date")
+               .orderBy(F.col("appt_time").asc_nulls_first(), F.col("date_order").asc_nulls_first(),
+                        F.col("encounter_id").asc_nulls_first()))
+    return (population.join(days, ["patient_id", "contact_date"])
+            .select(*population.columns, "day_visits",
+                    F.row_number().over(ordered).cast("int").alias("visit_seq"), "day_visit_types"))
 
 
 def same_day_encounters(population: DataFrame) -> DataFrame:
     """Encounters on a patient-day with two or more population encounters."""
-    return (mark_same_day(population).filter(F.col("day_visits") >= 2)
-            .select(*STAGE_COLUMNS, "visit_seq", "day_visit_types"))
+    return mark_same_day(population).select(*STAGE_COLUMNS, "visit_seq", "day_visit_types")
 
 
 def same_day_totals(population: DataFrame) -> DataFrame:
     """Distinct encounters and patients overall and on multi-visit days, in one aggregate."""
-    marked = mark_same_day(population)
-    same = F.col("day_visits") >= 2
+    days = multi_visit_days(population).select("patient_id", "contact_date", "day_visits")
+    marked = population.join(days, ["patient_id", "contact_date"], "left")
+    same = F.col("day_visits").isNotNull()
     return marked.agg(
         F.count_distinct("encounter_id").alias("total_encounters"),
         F.count_distinct("patient_id").alias("total_patients"),

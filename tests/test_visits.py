@@ -75,3 +75,55 @@ def test_report_run_writes_five_outputs(spark, sf_dir, scratch):
     again = {r.output: r.row_count for r in visits.same_day_report_run(t, out_dir=scratch).collect()}
     assert out == again
     assert out["detail"] == visits.run_same_day_encounter_detail(spark, sf_dir).count()
+
+
+def _brute_same_day(rows):
+    """Same-day marks computed row by row in Python, for comparison."""
+    days = {}
+    for r in rows:
+        if r["patient_id"] is not None:
+            days.setdefault((r["patient_id"], r["contact_date"]), []).append(r)
+    out = {}
+    for day_rows in days.values():
+        if len(day_rows) < 2:
+            continue
+        types = ", ".join(sorted(r["visit_type"] for r in day_rows if r["visit_type"] is not None))
+        key = [((r["appt_time"] is not None, r["appt_time"]), (r["date_order"] is not None, r["date_order"]),
+                r["encounter_id"]) for r in day_rows]
+        ranked = sorted(zip(key, day_rows), key=lambda kr: kr[0])
+        for seq, (_, r) in enumerate(ranked, start=1):
+            out[r["encounter_id"]] = (len(day_rows), seq, types)
+    return out
+
+
+def test_same_day_marks_on_crowded_and_patientless_days(spark):
+    # Made-up population: one patient with many visits on one day, rows with no
+    # patient on the same day, a tie on time broken by encounter id, and NULL
+    # visit types and times.
+    day = dt.date(2024, 3, 4)
+    rows = []
+    for i in range(40):
+        rows.append(dict(encounter_id=i, patient_id="P1", contact_date=day,
+                         appt_time=None if i % 7 == 0 else dt.datetime(2024, 3, 4, 8 + i % 5),
+                         date_order=i % 3, visit_type=None if i % 11 == 0 else f"T{i % 4}"))
+    for i in range(40, 70):
+        rows.append(dict(encounter_id=i, patient_id=None, contact_date=day, appt_time=None,
+                         date_order=1, visit_type="T9"))
+    rows.append(dict(encounter_id=70, patient_id="P2", contact_date=day, appt_time=None, date_order=1,
+                     visit_type="T1"))
+    rows += [dict(encounter_id=71, patient_id="P3", contact_date=day, appt_time=None, date_order=1,
+                  visit_type="T2"),
+             dict(encounter_id=72, patient_id="P3", contact_date=day, appt_time=None, date_order=1,
+                  visit_type="T1")]
+    schema = ("encounter_id long, patient_id string, contact_date date, appt_time timestamp, "
+              "date_order int, visit_type string")
+    population = spark.createDataFrame(rows, schema)
+    for c in ["mrn", "patient_name", "appt_status", "provider_name"]:
+        population = population.withColumn(c, F.lit(None).cast("string"))
+    population = population.withColumn("cpt_codes", F.lit(None).cast("string"))
+    got = {r.encounter_id: (r.day_visits, r.visit_seq, r.day_visit_types)
+           for r in visits.mark_same_day(population).collect()}
+    assert got == _brute_same_day(rows)
+    totals = visits.same_day_totals(population).first()
+    assert (totals.total_encounters, totals.total_patients) == (73, 3)
+    assert (totals.same_day_encounters, totals.same_day_patients) == (42, 2)
