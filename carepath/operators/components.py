@@ -6,10 +6,18 @@ records: a key shared by a third of all records is one node with many edges,
 not a quadratic set of pairs.
 
 Each round passes the smallest record id from records to keys and back
-(two aggregates).  Labels only decrease, so the rounds stop when none changes;
-the number of rounds grows with the diameter of the largest component, not
-with the data.  Every few rounds the labels are checkpointed to the shared
+(two aggregates), then lets every record take the label of its label
+(pointer jumping).  A label is always a record of the same component, so the
+jump is safe, and it roughly halves the remaining distance on long chains: the
+number of rounds grows with the logarithm of the largest component's diameter
+rather than with the diameter itself.  Labels only decrease, so the rounds stop
+when none changes.  Every few rounds the labels are checkpointed to the shared
 folder so that the plan and the recovery lineage stay short.
+
+The jump joins each record to the record its label names.  In a giant
+component many records share that label, so the hot side is the streamed one,
+which adaptive execution splits across tasks; the other side has one row per
+record.
 """
 
 from __future__ import annotations
@@ -37,9 +45,13 @@ def connected_components(nodes: DataFrame, node: str, memberships: DataFrame, ke
     for round_no in range(1, max_rounds + 1):
         key_labels = (edges.join(labels, node).groupBy(key).agg(F.min("component").alias("_key_label")))
         offered = edges.join(key_labels, key).groupBy(node).agg(F.min("_key_label").alias("_offered"))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("component", F.coalesce("_offered", "component")).alias("component"),
-                           F.coalesce(F.col("_offered") < F.col("component"), F.lit(False)).alias("_changed")))
+        proposed = (labels.join(offered, node, "left")
+                    .select(node, F.col("component").alias("_old"),
+                            F.least("component", F.coalesce("_offered", "component")).alias("component")))
+        parents = proposed.select(F.col(node).alias("_via"), F.col("component").alias("_jump"))
+        updated = (proposed.join(parents, F.col("component") == F.col("_via"), "left")
+                   .select(node, F.least("component", F.coalesce("_jump", "component")).alias("component"), "_old")
+                   .select(node, "component", (F.col("component") < F.col("_old")).alias("_changed")))
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
         changed = updated.filter(F.col("_changed")).count()
         if held is not None:

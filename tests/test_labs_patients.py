@@ -82,3 +82,55 @@ def test_components_on_a_long_path_match_brute_force(spark):
                                   "node string, key string")
     got = connected_components(nodes, "node", links, "key").collect()
     assert {r.component for r in got} == {"n00"} and {r.component_size for r in got} == {n}
+
+
+def _union_find(pairs, nodes):
+    parent = {v: v for v in nodes}
+
+    def find(v):
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    by_key = {}
+    for v, k in pairs:
+        by_key.setdefault(k, []).append(v)
+    for members in by_key.values():
+        for v in members[1:]:
+            a, b = find(members[0]), find(v)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for v in nodes:
+        groups.setdefault(find(v), []).append(v)
+    return {v: (min(g), len(g)) for g in groups.values() for v in g}
+
+
+def test_components_converge_in_few_rounds_on_a_long_chain(spark):
+    # A chain of 200 nodes, each linked to the next through its own key, in
+    # shuffled order: plain label spreading would need about 200 rounds.
+    n = 200
+    order = [(i * 73) % n for i in range(n)]
+    names = [f"c{i:03d}" for i in order]
+    pairs = [(f"c{i:03d}", f"k{i}") for i in order] + [(f"c{i:03d}", f"k{i - 1}") for i in order if i > 0]
+    nodes = spark.createDataFrame([(v,) for v in names], "node string")
+    links = spark.createDataFrame(pairs, "node string, key string")
+    got = connected_components(nodes, "node", links, "key", max_rounds=20).collect()
+    assert {r.node: (r.component, r.component_size) for r in got} == _union_find(pairs, names)
+
+
+def test_components_match_union_find_on_mixed_groups(spark):
+    # Made-up links: stars, a cycle, a key shared by many nodes, isolated nodes
+    # and NULL keys.
+    import random
+    rng = random.Random(7)
+    names = [f"m{i:03d}" for i in range(120)]
+    pairs = [(v, f"k{rng.randrange(60)}") for v in names[:90] for _ in range(rng.randrange(3))]
+    pairs += [(v, "hub") for v in names[90:105]]
+    pairs += [(names[i], f"ring{i % 5}") for i in range(105, 115)] + [(names[i], f"ring{(i + 1) % 5}")
+                                                                       for i in range(105, 115)]
+    nodes = spark.createDataFrame([(v,) for v in names], "node string")
+    links = spark.createDataFrame(pairs + [(names[0], None), (names[119], None)], "node string, key string")
+    got = connected_components(nodes, "node", links, "key").collect()
+    assert {r.node: (r.component, r.component_size) for r in got} == _union_find(pairs, names)
