@@ -171,8 +171,8 @@ def kept_visit_days(t: Tables) -> DataFrame:
             .select("patient_id", "contact_date").distinct())
 
 
-def return_visits(population: DataFrame, t: Tables, horizons: tuple[int, ...] = (1, 30, 60, 90)) -> DataFrame:
-    """For each population encounter: a later kept visit within each horizon, and the next visit date.
+def mark_returns(population: DataFrame, t: Tables, horizons: tuple[int, ...] = (1, 30, 60, 90)) -> DataFrame:
+    """Population rows with ``return_h`` flags for each horizon and ``next_visit_date``.
 
     Only the first later visit day matters: ``return_h`` is 1 when it falls
     within ``h`` days.  It is found per distinct patient-day with a bucketed
@@ -185,12 +185,40 @@ def return_visits(population: DataFrame, t: Tables, horizons: tuple[int, ...] =
     nearest = (join_within_days(index_days, later, "patient_id", "index_date", "visit_date", 1, longest)
                .groupBy("patient_id", "index_date").agg(F.min("visit_date").alias("next_visit_date")))
     nearest = nearest.withColumnRenamed("patient_id", "_index_patient")
-    rows = population.select("encounter_id", "patient_id", "contact_date").join(
+    rows = population.join(
         nearest, (F.col("patient_id") == F.col("_index_patient"))
         & (F.col("contact_date") == F.col("index_date")), "left")
     gap = F.datediff("next_visit_date", "contact_date")
     flags = [F.coalesce((gap <= F.lit(h)).cast("int"), F.lit(0)).alias(f"return_{h}") for h in horizons]
-    return rows.select("encounter_id", "patient_id", "contact_date", *flags, "next_visit_date")
+    return rows.select(*population.columns, *flags, "next_visit_date")
+
+
+def return_visits(population: DataFrame, t: Tables, horizons: tuple[int, ...] = (1, 30, 60, 90)) -> DataFrame:
+    """For each population encounter: a later kept visit within each horizon, and the next visit date."""
+    return mark_returns(population, t, horizons).select(
+        "encounter_id", "patient_id", "contact_date", *[f"return_{h}" for h in horizons], "next_visit_date")
+
+
+def return_visit_rates(population: DataFrame, t: Tables,
+                       horizons: tuple[int, ...] = (1, 30, 60, 90)) -> DataFrame:
+    """Headline numbers of the return-visit study, per month of the index visit.
+
+    One row per month and visit type, plus one row per month over all types
+    (``all_types`` true, ``visit_type`` NULL): encounters, how many were
+    followed by a kept visit within each horizon (``returned_h``), and that
+    share rounded to four places (``rate_h``).  Both levels come from one
+    aggregate over two grouping sets.
+    """
+    marked = mark_returns(population, t, horizons).select(
+        F.trunc("contact_date", "month").alias("index_month"), "visit_type", *[f"return_{h}" for h in horizons])
+    counts = (marked.groupingSets([["index_month", "visit_type"], ["index_month"]], "index_month", "visit_type")
+              .agg(F.count("*").alias("encounters"),
+                   *[F.sum(f"return_{h}").alias(f"returned_{h}") for h in horizons],
+                   (F.grouping("visit_type") == 1).alias("all_types")))
+    return counts.select(
+        "index_month", "visit_type", "all_types", "encounters",
+        *[F.col(f"returned_{h}").cast("long").alias(f"returned_{h}") for h in horizons],
+        *[F.round(F.col(f"returned_{h}") / F.col("encounters"), 4).alias(f"rate_{h}") for h in horizons])
 
 
 def return_visit_chains(population: DataFrame, gap_days: int = 30) -> DataFrame:
@@ -274,6 +302,11 @@ def run_return_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return return_visits(registry_encounters(t), t)
 
 
+def run_return_visit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return return_visit_rates(registry_encounters(t), t)
+
+
 def run_return_visit_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return return_visit_chains(_population(spark, tables_dir))
 
@@ -400,6 +433,19 @@ SELECT p.encounter_id, p.patient_id, p.contact_date,
 FROM pop p JOIN nxt n ON n.encounter_id = p.encounter_id
 """
 
+RETURN_VISIT_RATES_SQL = f"""
+WITH r AS ({RETURN_VISITS_SQL}),
+pop AS ({REGISTRY_ENCOUNTERS_SQL}),
+m AS (SELECT date_trunc('month', r.contact_date)::DATE AS index_month, pop.visit_type, r.*
+      FROM r JOIN pop ON pop.encounter_id = r.encounter_id)
+SELECT index_month, visit_type, grouping(visit_type) = 1 AS all_types, count(*) AS encounters,
+       sum(return_1)::BIGINT AS returned_1, sum(return_30)::BIGINT AS returned_30,
+       sum(return_60)::BIGINT AS returned_60, sum(return_90)::BIGINT AS returned_90,
+       round(sum(return_1) / count(*), 4) AS rate_1, round(sum(return_30) / count(*), 4) AS rate_30,
+       round(sum(return_60) / count(*), 4) AS rate_60, round(sum(return_90) / count(*), 4) AS rate_90
+FROM m GROUP BY GROUPING SETS ((index_month, visit_type), (index_month))
+"""
+
 RETURN_VISIT_CHAINS_SQL = f"""
 WITH pop AS ({REGISTRY_ENCOUNTERS_SQL}),
 o AS (

@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 
 CASES = ["registry_encounters", "same_day_encounters", "same_day_totals", "same_day_visit_types",
          "same_day_combinations", "same_day_encounter_detail", "same_day_patient_days", "return_visits",
-         "return_visit_chains"]
+         "return_visit_rates", "return_visit_chains"]
 
 
 @pytest.mark.parametrize("name", CASES)
