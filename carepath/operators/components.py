@@ -48,7 +48,9 @@ def connected_components(nodes: DataFrame, node: str, memberships: DataFrame, ke
         proposed = (labels.join(offered, node, "left")
                     .select(node, F.col("component").alias("_old"),
                             F.least("component", F.coalesce("_offered", "component")).alias("component")))
-        parents = proposed.select(F.col(node).alias("_via"), F.col("component").alias("_jump"))
+        # Jump through the stored labels of the last round, not the ones being
+        # computed: the same shortcut, without evaluating this round twice.
+        parents = labels.select(F.col(node).alias("_via"), F.col("component").alias("_jump"))
         updated = (proposed.join(parents, F.col("component") == F.col("_via"), "left")
                    .select(node, F.least("component", F.coalesce("_jump", "component")).alias("component"), "_old")
                    .select(node, "component", (F.col("component") < F.col("_old")).alias("_changed")))
