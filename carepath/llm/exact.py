@@ -132,7 +132,11 @@ def mark_suspects(digests: DataFrame) -> DataFrame:
     """
     spark = digests.sparkSession
     blocks = digests.mapInArrow(_block, "block binary").rdd.mapPartitions(lambda rows: [list(rows)])
-    parts, owners = blocks.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(blocks.getNumPartitions(), owners)
+    if parts > blocks.getNumPartitions():  # a small table: partitions without rows, so that answers spread as widely as questions
+        spare = parts - blocks.getNumPartitions()
+        blocks = blocks.union(spark.sparkContext.parallelize(range(spare), spare).map(lambda _: []))
     sent = blocks.mapPartitionsWithIndex(lambda part, rows: (x for block in rows for x in _sent(part, block, owners)))
     answers = (sent.partitionBy(owners, int).mapPartitions(_answered)
                .partitionBy(parts, int).mapPartitions(lambda rows: [list(rows)]))
