@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.fertility import repeated_window_words
-from carepath.llm.text import IS_CHAR_START, prefix_hash, raw_texts, span_hashes, word_spans
-from carepath.sources.sinks import materialize_stage
+from carepath.llm.text import IS_CHAR_START, materialize_texts, prefix_hash, raw_texts, span_hashes, word_spans
 from carepath.sources.tables import table_scan
 
 MEASURES = ("words", "word_length", "long_words", "words_per_line", "repeated_lines", "repeated_words", "different_words",
@@ -138,7 +137,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     words.  Without any label, every score is 0.5.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    measured = materialize_stage(texts.mapInArrow(_measured, "doc_id long, measures array<double>"), "text-measures")
+    measured = materialize_texts(texts.mapInArrow(_measured, "doc_id long, measures array<double>"), "text-measures")
     marked = labels.filter("quality IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
     rows = (measured.filter(~is_held_out(F.col("doc_id"))).join(marked, "doc_id")
             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "measures").limit(max_rows).toPandas())

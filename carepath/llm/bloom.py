@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 
 from carepath.llm.text import mixed
 
-MAX_BITS = 1 << 26
+MAX_BITS = 1 << 25
 BITS_PER_VALUE = 16
 PROBES = 3
 
 
 def bits_for(n_values: int) -> int:
-    """Filter size for that many values: a power of two, at most ``MAX_BITS`` (8 MB)."""
+    """Filter size for that many values: a power of two, at most ``MAX_BITS`` (4 MB)."""
     return min(MAX_BITS, 1 << max(16, int(n_values * BITS_PER_VALUE - 1).bit_length()))
 
 

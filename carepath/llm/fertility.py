@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm.text import IS_CHAR_START, IS_SPACE, prefix_hash, raw_texts, span_hashes, unused_name, window_hashes, word_spans
+from carepath.llm.text import IS_CHAR_START, IS_SPACE, materialize_texts, prefix_hash, raw_texts, span_hashes, unused_name, window_hashes, word_spans
 from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import table_scan
 
@@ -162,7 +162,7 @@ def quality_rules(docs: DataFrame, tokenizer_dir: str | None = None, band_width:
     Null and empty texts have no words and fail the base rules.  An empty table
     gives an empty result.
     """
-    measured = materialize_stage(measure_documents(docs, tokenizer_dir), "measures")
+    measured = materialize_texts(measure_documents(docs, tokenizer_dir), "measures")
     return with_verdicts(measured, band_width).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "band", *LIMITS)

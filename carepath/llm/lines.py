@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.bloom import bits_for, may_contain, seen_filters
-from carepath.llm.text import unused_name
+from carepath.llm.text import materialize_texts, unused_name
 from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import table_scan
 
@@ -70,7 +70,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: i
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     filters = seen_filters(texts, _line_numbers(min_chars), bits_for(docs.count() * LINES_PER_DOCUMENT))
     twice = docs.sparkSession.sparkContext.broadcast(filters.twice)
-    suspects = materialize_stage(texts.mapInArrow(_suspects(twice, min_chars), "doc_id long, key binary"), "suspect-lines")
+    suspects = materialize_texts(texts.mapInArrow(_suspects(twice, min_chars), "doc_id long, key binary"), "suspect-lines")
     repeated = materialize_stage(suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
                                  .filter(F.col("n") >= min_documents).drop("n"), "repeated-lines")
     return materialize_stage(suspects.join(repeated, "key").filter("doc_id <> keeper")
@@ -106,7 +106,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     key, result = unused_name(docs, "of_doc"), unused_name(docs, "kept_lines")
     lost_keys = unused_name(docs, "lost_keys")
     lost = repeated_lines(docs, min_chars, min_documents).select(F.col("doc_id").alias(key), F.col("keys").alias(lost_keys))
-    return (docs.join(lost, docs["doc_id"] == lost[key], "left")
+    # Lost lines grow with the corpus and touch many documents, so both sides are always sorted, never broadcast.
+    return (docs.join(lost.hint("merge"), docs["doc_id"] == lost[key], "left")
             .withColumn(result, _kept_lines(min_chars)(docs["text"].cast("binary"), F.col(lost_keys)))
             .withColumns({"text": F.col(f"{result}.text"), report: F.struct(f"{result}.n_lines", f"{result}.n_dropped")})
             .drop(key, lost_keys, result))

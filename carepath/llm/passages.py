@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.bloom import bits_for, may_contain, seen_filters
-from carepath.llm.text import mixed, prefix_hash, raw_texts, span_hashes, window_hashes, word_spans
+from carepath.llm.text import materialize_texts, mixed, prefix_hash, raw_texts, span_hashes, window_hashes, word_spans
 from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import table_scan
 
@@ -145,7 +145,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     filters = seen_filters(texts, _anchors_of(min_words), bits_for(docs.count() * ANCHORS_PER_DOCUMENT))
     twice = docs.sparkSession.sparkContext.broadcast(filters.twice)
-    suffixes = materialize_stage(texts.mapInArrow(_suffixes(twice, min_words), _SUFFIX), "suffixes")
+    suffixes = materialize_texts(texts.mapInArrow(_suffixes(twice, min_words), _SUFFIX), "suffixes")
     matches = (sorted_matches(suffixes, "following").unionByName(sorted_matches(suffixes, "preceding"))
                .groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id")))
     so_far = Window.partitionBy("doc_id").orderBy("start", "end")

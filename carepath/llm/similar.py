@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.bloom import bits_for, may_contain, seen_filters
-from carepath.llm.text import mixed, prefix_hash, raw_texts, span_hashes, unused_name, window_hashes, word_spans
+from carepath.llm.text import materialize_texts, mixed, prefix_hash, raw_texts, span_hashes, unused_name, window_hashes, word_spans
 from carepath.operators.components import connected_components
 from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import table_scan
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 #: Sets compared in one task; larger groups are split into pairs of blocks of half that size.
 GROUP_SETS = 8_000
+#: How often a group's leader is replaced by the leader it has itself.
+LEADER_STEPS = 1
 
 
 def _size_levels() -> np.ndarray:
@@ -53,8 +55,11 @@ def block_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Index keys of a set: one for each block, at each size level where it can meet a linked set.
 
     Sets linked at ``percent`` whose sizes stay below ``top`` differ in at most
-    (100 - percent) / (100 + percent) * 2 * top members, so one block more than
-    that leaves at least one block without a difference.
+    (100 - percent) / (100 + percent) * 2 * top members, and in no more blocks.
+    There are ``spare`` blocks and one more than that, so linked sets agree in
+    more than ``spare`` blocks.  Blocks without members say nothing and are left
+    out, unless a set has more than ``spare`` of them; so what linked sets agree
+    in is never left out altogether.
     """
     if len(found) == 0:
         return np.zeros(0, np.int64)
@@ -63,10 +68,15 @@ def block_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(found), dtype=np.uint64)])
     keys = []
     for level in levels:
-        blocks = int((100 - percent) * 2 * (LEVELS[level + 1] - 1) // (100 + percent)) + 1
+        differences = int((100 - percent) * 2 * (LEVELS[level + 1] - 1) // (100 + percent))
+        usual = differences * np.exp(-LEVELS[level] / max(differences, 1))  # empty blocks of a set of this level
+        spare = int(np.ceil(usual + 3 * np.sqrt(usual)))
+        blocks = differences + spare + 1
         place = np.arange(blocks, dtype=np.uint64)
         cuts = np.append(np.searchsorted(found, place * np.uint64((2**64 - 1) // blocks)), len(found))
-        keys.append(mixed(sums[cuts[1:]] - sums[cuts[:-1]] + mixed(place * np.uint64(1 << 20) + np.uint64(level))))
+        signs = mixed(sums[cuts[1:]] - sums[cuts[:-1]] + mixed(place * np.uint64(1 << 20) + np.uint64(level)))
+        filled = cuts[1:] > cuts[:-1]
+        keys.append(signs[filled] if blocks - filled.sum() <= spare else signs)
     return np.concatenate(keys).view(np.int64)
 
 
@@ -160,17 +170,36 @@ def _compared(percent: int):
     return compare
 
 
+def meeting_groups(sketches: DataFrame) -> DataFrame:
+    """``leader, set_no``: groups of sets such that any two sets with a common key share a group.
+
+    The sets of an index list meet under the list's most connected set, or
+    rather under the most connected one that this set meets itself: without
+    that step, lists of the same sets would have many different leaders.
+    """
+    placed = sketches.select(F.explode("keys").alias("key"), "set_no")
+    lists = materialize_stage(placed.groupBy("key").agg(F.min("set_no").alias("first"), F.max("set_no").alias("last"), F.count("*").alias("n"))
+                              .filter("first < last").select("key", "n"), "index-lists")
+    shared = materialize_stage(placed.join(lists, "key").distinct(), "shared-keys")
+    weights = materialize_stage(shared.groupBy("set_no").agg(F.sum("n").alias("weight")), "set-weights")
+    leaders = materialize_stage(shared.join(weights, "set_no").groupBy("key")
+                                .agg(F.max(F.struct("weight", "set_no")).alias("top")), "list-leaders")
+    for _ in range(LEADER_STEPS):
+        above = (shared.join(leaders, "key").groupBy("set_no").agg(F.max("top").alias("above"))
+                 .withColumnRenamed("set_no", "led"))
+        leaders = materialize_stage(leaders.join(above, F.col("top.set_no") == F.col("led")).select("key", F.col("above").alias("top")),
+                                    "list-leaders")
+    return shared.join(leaders, "key").select(F.col("top.set_no").alias("leader"), "set_no").distinct()
+
+
 def similar_links(docs: DataFrame, sketches: DataFrame, firsts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (doc_id, other_id) that connect exactly the sets that are connected by similarity.
 
     ``firsts`` names one document for each different set of the ``sketches``.
     """
     spark = docs.sparkSession
-    placed = sketches.select(F.explode("keys").alias("key"), "set_no")
-    lists = materialize_stage(placed.groupBy("key").agg(F.min("set_no").alias("leader"), F.max("set_no").alias("last"))
-                              .filter("leader < last").select("key", "leader"), "index-lists")
-    groups = materialize_stage(placed.join(lists, "key").select("leader", "set_no").distinct()
-                               .join(firsts, "set_no").select("leader", F.col("first_id").alias("doc_id")), "similar-groups")
+    groups = materialize_stage(meeting_groups(sketches).join(firsts, "set_no").select("leader", F.col("first_id").alias("doc_id")),
+                               "similar-groups")
     ids = groups.select("doc_id").distinct()
     wanted = spark.sparkContext.broadcast(seen_filters(ids, _id_hashes, bits_for(ids.count())).once)
     sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_sets_of(wanted, size), "doc_id long, members binary")
@@ -197,12 +226,12 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     sets are joined first and compared once.  Rows repeated under one ``doc_id``
     are compared each with its own text.
     """
-    sketches = materialize_stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sketches = materialize_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                                  .mapInArrow(_sketched(size, percent), _SKETCH),
                                  "sketches")
     firsts = materialize_stage(sketches.filter("n_shingles > 0").groupBy("set_id", "set_no")
                                .agg(F.min("doc_id").alias("first_id")), "sets")
-    links = materialize_stage(similar_links(docs, sketches, firsts, size, percent), "similar-links")
+    links = materialize_texts(similar_links(docs, sketches, firsts, size, percent), "similar-links")
     ends = links.select("doc_id", F.col("other_id").alias("link")).union(links.select("other_id", "other_id"))
     nodes = ends.select("doc_id").distinct()
     components = connected_components(nodes, "doc_id", ends, "link")

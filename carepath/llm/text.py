@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepath.sources.sinks import materialize_stage
+
+TEXTS_PER_BATCH = 1_000
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 WORD_CLASS = r"[^\x20\x09-\x0D]"
@@ -113,3 +116,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def materialize_texts(df: DataFrame, name: str) -> DataFrame:
+    """``materialize_stage`` for a stage that hands whole texts to Python: fewer rows to a batch, so less memory."""
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(key)
+    conf.set(key, str(TEXTS_PER_BATCH))
+    try:
+        return materialize_stage(df, name)
+    finally:
+        conf.set(key, usual)
