@@ -28,7 +28,7 @@ from carepath.sources.tables import table_scan
 SHINGLE_WORDS = 3
 PERCENT = 90
 #: Sets compared in one task; larger groups are split into pairs of blocks of half that size.
-GROUP_SETS = 8_000
+GROUP_SETS = 20_000
 #: How often a group's leader is replaced by the leader it has itself.
 LEADER_STEPS = 1
 
@@ -170,6 +170,22 @@ def _compared(percent: int):
     return compare
 
 
+def _key_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _keys_among(wanted):
+    """The (key, set_no) rows whose key may be among the ``wanted``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"].flatten().to_numpy(zero_copy_only=False)
+            sets = np.repeat(batch["set_no"].to_numpy(), np.diff(batch["keys"].offsets.to_numpy()))
+            hit = may_contain(wanted.value, keys.view(np.uint64))
+            yield pa.record_batch([pa.array(keys[hit]), pa.array(sets[hit])], names=["key", "set_no"])
+    return find
+
+
 def meeting_groups(sketches: DataFrame) -> DataFrame:
     """``leader, set_no``: groups of sets such that any two sets with a common key share a group.
 
@@ -180,6 +196,9 @@ def meeting_groups(sketches: DataFrame) -> DataFrame:
     placed = sketches.select(F.explode("keys").alias("key"), "set_no")
     lists = materialize_stage(placed.groupBy("key").agg(F.min("set_no").alias("first"), F.max("set_no").alias("last"), F.count("*").alias("n"))
                               .filter("first < last").select("key", "n"), "index-lists")
+    # Most keys have one set only; a filter of the others keeps them out of the next shuffle.
+    wanted = sketches.sparkSession.sparkContext.broadcast(seen_filters(lists.select("key"), _key_numbers, bits_for(lists.count())).once)
+    placed = sketches.select("set_no", "keys").mapInArrow(_keys_among(wanted), "key long, set_no long")
     shared = materialize_stage(placed.join(lists, "key").distinct(), "shared-keys")
     weights = materialize_stage(shared.groupBy("set_no").agg(F.sum("n").alias("weight")), "set-weights")
     leaders = materialize_stage(shared.join(weights, "set_no").groupBy("key")
