@@ -31,14 +31,14 @@ DEFAULT_PROVIDER_TEXT = "an"
 DEFAULT_SINCE = _dt.date(2024, 7, 1)
 
 
-def unique_charges(t: Tables) -> DataFrame:
-    """The charge table with exact re-sends counted once."""
-    return distinct_by_key(t.charge, "transaction_id")
+def unique_charges(t: Tables, *columns: str) -> DataFrame:
+    """Transaction id and the given columns (default: all) of the charge table, exact re-sends counted once."""
+    return distinct_by_key(t.charge.select("transaction_id", *columns) if columns else t.charge, "transaction_id")
 
 
 def flag_duplicate_charges(t: Tables) -> DataFrame:
     """Each charge with the number of charges sharing its account, batch and amount (NULL amounts equal)."""
-    charges = unique_charges(t).select("transaction_id", "account_id", "batch_number", "amount")
+    charges = unique_charges(t, "account_id", "batch_number", "amount")
     groups = (charges.groupBy("account_id", "batch_number", "amount").agg(F.count("*").alias("dup_count"))
               .select(F.col("account_id").alias("_a"), F.col("batch_number").alias("_b"),
                       F.col("amount").alias("_m"), "dup_count"))
@@ -52,7 +52,7 @@ def flag_duplicate_charges(t: Tables) -> DataFrame:
 def late_posted_charges(t: Tables, lag_days: int = DEFAULT_LAG_DAYS) -> DataFrame:
     """Charges posted more than ``lag_days`` after service, per department and posting month."""
     lag = F.datediff("post_date", "service_date")
-    late = unique_charges(t).select("department_id", "post_date", "amount", lag.alias("_lag")) \
+    late = unique_charges(t, "department_id", "post_date", "service_date", "amount").select("department_id", "post_date", "amount", lag.alias("_lag")) \
         .filter(F.col("_lag") > F.lit(lag_days))
     return (late.groupBy("department_id", F.trunc("post_date", "month").alias("post_month"))
             .agg(F.count("*").alias("late_charges"), F.sum("amount").cast("decimal(38,2)").alias("late_amount"),
@@ -65,7 +65,7 @@ def charge_amount_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` merges per-partition sketches, with rank error at
     most ``n / accuracy``; ``n`` is exact.
     """
-    charges = (unique_charges(t)
+    charges = (unique_charges(t, "void_date", "amount", "cpt_code")
                .filter(F.col("void_date").isNull() & F.col("amount").isNotNull() & F.col("cpt_code").isNotNull())
                .select(clean_code("cpt_code").alias("cpt_code"), F.col("amount").cast("double").alias("amount")))
     out = charges.groupBy("cpt_code").agg(F.count("*").alias("n"),
@@ -89,9 +89,9 @@ def encounter_diagnoses(t: Tables, provider_text: str = DEFAULT_PROVIDER_TEXT,
     """
     providers = (t.provider.filter(F.coalesce(text_contains("provider_name", provider_text), F.lit(False)))
                  .select(F.col("provider_id").alias("serv_provider_id"), "provider_name"))
-    charges = (unique_charges(t).filter(F.col("service_date") >= F.lit(since))
-               .select("transaction_id", "encounter_id", "patient_id", "procedure_id", "department_id",
-                       "serv_provider_id", "service_date", "diagnosis_codes")
+    charges = (unique_charges(t, "encounter_id", "patient_id", "procedure_id", "department_id",
+                              "serv_provider_id", "service_date", "diagnosis_codes")
+               .filter(F.col("service_date") >= F.lit(since))
                .join(providers.select("serv_provider_id"), "serv_provider_id", "left_semi"))
     first = (_diagnosis_entries(charges).groupBy("encounter_id", "icd_code")
              .agg(F.min_by(F.struct("transaction_id", "service_date", "patient_id", "procedure_id", "department_id",
@@ -107,7 +107,8 @@ def encounter_diagnoses(t: Tables, provider_text: str = DEFAULT_PROVIDER_TEXT,
 
 def diagnosis_top_codes(t: Tables, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` diagnosis codes with most distinct encounters per department (ties by code)."""
-    charges = (unique_charges(t).filter(F.col("void_date").isNull() & F.col("encounter_id").isNotNull())
+    charges = (unique_charges(t, "void_date", "encounter_id", "department_id", "diagnosis_codes")
+               .filter(F.col("void_date").isNull() & F.col("encounter_id").isNotNull())
                .select("department_id", "encounter_id", "diagnosis_codes"))
     entries = _diagnosis_entries(charges).withColumn("icd_code", F.upper("icd_code"))
     counts = (entries.select("department_id", "icd_code", "encounter_id").distinct()

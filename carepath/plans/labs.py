@@ -49,7 +49,7 @@ def lab_results_rollup(t: Tables, view_name: str | None = ROLLUP_VIEW) -> DataFr
 
 def standing_order_results(t: Tables) -> DataFrame:
     """For each order: the rows of its family (itself and orders released from it), results, latest result."""
-    labs = distinct_by_key(t.lab_result, "order_id").select("order_id", "parent_order_id", "result", "result_time")
+    labs = distinct_by_key(t.lab_result.select("order_id", "parent_order_id", "result", "result_time"), "order_id")
     as_self = labs.select(F.col("order_id").alias("family"), "result", "result_time")
     as_child = (labs.filter(F.col("parent_order_id").isNotNull() & (F.col("parent_order_id") != F.col("order_id")))
                 .select(F.col("parent_order_id").alias("family"), "result", "result_time"))
@@ -64,7 +64,7 @@ def lab_turnaround_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th-percentile hours from specimen day to result, per result kind and month."""
     hours = ((F.unix_micros(F.col("result_time").cast("timestamp"))
               - F.unix_micros(F.col("specimen_taken_date").cast("timestamp"))) / F.lit(3_600_000_000.0))
-    rows = (distinct_by_key(t.lab_result, "order_id")
+    rows = (distinct_by_key(t.lab_result.select("order_id", "specimen_taken_date", "result_time", "result_kind"), "order_id")
             .filter(F.col("specimen_taken_date").isNotNull() & F.col("result_time").isNotNull()
                     & F.col("result_kind").isNotNull())
             .select("result_kind", month_start("specimen_taken_date").alias("month"), hours.alias("hours")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from carepath.functions.text import clean_code, flag_is_yes, text_eq, text_in
 from carepath.operators.intervals import join_within_days
-from carepath.operators.versions import current_encounters, distinct_by_key
+from carepath.operators.versions import current_encounters
 from carepath.session import output_root
 from carepath.sources.sinks import export_results, materialize_stage
 from carepath.sources.tables import Tables
@@ -47,7 +47,7 @@ COHORT_COLUMNS = ["patient_id", "encounter_id", "contact_date", "index_code", "i
 def followup_cohort(t: Tables, index_codes: Sequence[str] = INDEX_CODES, prefix: str = FOLLOWUP_PREFIX,
                     lo: int = 1, hi: int = 30) -> DataFrame:
     """Index oral evaluations with each follow-up dental charge ``lo``..``hi`` days after the visit."""
-    charges = (distinct_by_key(t.charge, "transaction_id").filter(F.col("void_date").isNull())
+    charges = (t.charge.filter(F.col("void_date").isNull())
                .select("encounter_id", "patient_id", "service_date", "serv_provider_id", "billing_provider_id",
                        clean_code("cpt_code").alias("code")))
     visits = current_encounters(t.encounter, ["patient_id", "contact_date"])

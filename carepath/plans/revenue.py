@@ -154,7 +154,8 @@ def revenue_report_run(t: Tables, plan_id: int | None = None, start: _dt.date =
 
 def payer_monthly_totals(t: Tables) -> DataFrame:
     """Monthly line count and amounts per payer, plus an all-payer total row per month."""
-    lines = distinct_by_key(t.ledger_line, "line_id").select(
+    lines = distinct_by_key(t.ledger_line.select(
+        "line_id", "service_date", "payer_id", "amount", "insurance_amount", "patient_amount"), "line_id").select(
         month_start("service_date").alias("service_month"), "payer_id",
         "amount", "insurance_amount", "patient_amount")
     out = (lines.groupingSets([["service_month", "payer_id"], ["service_month"]],

@@ -63,10 +63,14 @@ def registry_encounters(t: Tables, as_of: _dt.date = DEFAULT_AS_OF,
     start, end = trailing_months(as_of, 12)
     patients = (t.patient.filter(in_registry("registries", registry))
                 .select("patient_id", "mrn", "patient_name"))
-    visits = (current_encounters(t.encounter.filter(F.col("contact_date").between(F.lit(start), F.lit(end))),
+    # An appointment may have been moved into or out of the period, so every version of an
+    # encounter that was ever dated in it takes part in the choice of the current one.
+    in_period = F.col("contact_date").between(F.lit(start), F.lit(end))
+    ever_in_period = t.encounter.filter(in_period).select("encounter_id")
+    visits = (current_encounters(t.encounter.join(ever_in_period, "encounter_id", "left_semi"),
                                  ["patient_id", "contact_date", "appt_time", "date_order", "visit_type",
                                   "appt_status", "provider_id"])
-              .filter(kept_visit())
+              .filter(in_period & kept_visit())
               .join(patients, "patient_id", "inner"))
     providers = t.provider.select("provider_id", "provider_name")
     codes = (distinct_by_key(t.charge.select("transaction_id", "encounter_id", "cpt_code"), "transaction_id")

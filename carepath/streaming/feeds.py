@@ -49,11 +49,15 @@ def start_batches(stream: DataFrame, batch_fn: BatchFn, checkpoint: str, name: s
 
 
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure if it failed."""
+    """Wait for an ``availableNow`` query to finish; re-raise its failure if it failed.
+
+    With ``timeout_s``, a query that is still running by then is an error, never
+    a finished one: its table would be half filled.
+    """
     if timeout_s is None:
         query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_s)
+    elif not query.awaitTermination(timeout_s):
+        raise TimeoutError(f"stream {query.name} still runs after {timeout_s} s")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name} failed: {error}")

@@ -127,3 +127,15 @@ def test_same_day_marks_on_crowded_and_patientless_days(spark):
     totals = visits.same_day_totals(population).first()
     assert (totals.total_encounters, totals.total_patients) == (73, 3)
     assert (totals.same_day_encounters, totals.same_day_patients) == (42, 2)
+
+
+def test_registry_uses_the_current_version_of_a_moved_appointment(spark, small_dir):
+    """An encounter made up for this test: completed in the period at first, then moved past it and canceled."""
+    t = Tables(spark, small_dir)
+    one = visits.registry_encounters(t).limit(1).collect()[0]
+    moved = (t.encounter.filter(F.col("encounter_id") == one["encounter_id"]).limit(1)
+             .withColumns({"contact_date": F.to_date(F.lit("2025-02-03")), "appt_status": F.lit("Canceled"),
+                           "updated_at": F.lit("2030-01-01").cast(t.encounter.schema["updated_at"].dataType)}))
+    after = t.with_table("encounter", t.encounter.unionByName(moved))
+    assert visits.registry_encounters(after).filter(F.col("encounter_id") == one["encounter_id"]).count() == 0
+    assert visits.registry_encounters(after).count() == visits.registry_encounters(t).count() - 1
