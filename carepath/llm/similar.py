@@ -199,7 +199,7 @@ def meeting_groups(sketches: DataFrame) -> DataFrame:
     # Most keys have one set only; a filter of the others keeps them out of the next shuffle.
     wanted = sketches.sparkSession.sparkContext.broadcast(seen_filters(lists.select("key"), _key_numbers, bits_for(lists.count())).once)
     placed = sketches.select("set_no", "keys").mapInArrow(_keys_among(wanted), "key long, set_no long")
-    shared = materialize_stage(placed.join(lists, "key").distinct(), "shared-keys")
+    shared = materialize_texts(placed.join(lists, "key").distinct(), "shared-keys")
     weights = materialize_stage(shared.groupBy("set_no").agg(F.sum("n").alias("weight")), "set-weights")
     leaders = materialize_stage(shared.join(weights, "set_no").groupBy("key")
                                 .agg(F.max(F.struct("weight", "set_no")).alias("top")), "list-leaders")

@@ -119,7 +119,7 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def materialize_texts(df: DataFrame, name: str) -> DataFrame:
-    """``materialize_stage`` for a stage that hands whole texts to Python: fewer rows to a batch, so less memory."""
+    """``materialize_stage`` for a stage that hands whole texts, or as long lists, to Python: fewer rows to a batch, so less memory."""
     conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     usual = conf.get(key)
     conf.set(key, str(TEXTS_PER_BATCH))
