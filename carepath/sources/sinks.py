@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 
 from carepath.session import scratch_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize_stage(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once to the shared working folder and read it back.
@@ -14,11 +16,17 @@ def materialize_stage(df: DataFrame, name: str) -> DataFrame:
     Several reports can then read the stage without recomputing it, and its
     lineage is cut: a lost executor re-reads the stage, not the raw tables.
     Each call writes a new folder, so a running report never sees a stage
-    replaced under it.
+    replaced under it.  The shuffle files of the stage are of no use once it is
+    written, so Spark is told to remove them at once.
     """
     spark = df.sparkSession
     path = scratch_path(spark, f"stage-{name}")
-    df.write.mode("overwrite").parquet(path)
+    usual = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, usual)
     return spark.read.parquet(path)
 
 
