@@ -100,19 +100,29 @@ def financial_encounter_summary(billable: DataFrame) -> DataFrame:
         F.col("value").cast("long").alias("value"))
 
 
-def write_metric_rows(metrics: DataFrame, path: str) -> None:
-    """Store metric rows partitioned by ``interval_date``.
+def write_metric_rows(metrics: DataFrame, path: str, start: _dt.date, end: _dt.date) -> None:
+    """Replace the stored metric rows of every date from ``start`` to ``end`` by those of ``metrics``.
 
-    Dynamic partition overwrite replaces only the dates present in ``metrics``,
-    so re-running a recomputed window picks up late voids without touching
-    other dates.
+    The table is partitioned by ``interval_date`` and only the partitions of
+    the range are overwritten.  Each of them also gets one marker row without a
+    level, so that a date whose charges were all voided since loses its rows
+    too.  Read the table with ``read_metric_rows``, which leaves the markers out.
     """
-    (metrics.write.mode("overwrite")
+    dates = metrics.sparkSession.sql("SELECT explode(sequence(:start, :end)) AS interval_date", {"start": start, "end": end})
+    (metrics.filter(F.col("interval_date").between(F.lit(start), F.lit(end)))
+     .unionByName(dates, allowMissingColumns=True)
+     .repartition("interval_date")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("interval_date")
      .parquet(path))
 
 
+def read_metric_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The metric rows stored by ``write_metric_rows``."""
+    return spark.read.parquet(path).filter(F.col("level_id").isNotNull())
+
+
 def approx_daily_billable_encounters(billable: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Department-day billable encounters estimated with HyperLogLog++.
 

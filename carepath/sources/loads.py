@@ -20,6 +20,7 @@ month does not rewrite the history.  Unpartitioned tables are rewritten whole.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -125,20 +126,30 @@ def clean_schema(spec: LoadSpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def run_load(raw: DataFrame, spec: LoadSpec, out_dir: str) -> LoadResult:
+def store_bad_rows(bad: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
+    """Store the bad rows of one load beside those of other loads, and return them.
+
+    ``path`` is a table partitioned by ``load_id``.  A load repeated under its
+    id replaces its own rows only; without an id it gets a new one.
+    """
+    own = f"{path}/load_id={load_id or uuid.uuid4().hex}"
+    bad.write.mode("overwrite").parquet(own)
+    return bad.sparkSession.read.parquet(own)
+
+
+def run_load(raw: DataFrame, spec: LoadSpec, out_dir: str, load_id: str | None = None) -> LoadResult:
     """Quarantine, normalise and merge one raw batch into ``out_dir/clean``.
 
-    The bad rows of this batch replace ``out_dir/quarantine``; they keep every
-    raw column plus ``reason``.
+    The bad rows of this batch go to ``out_dir/quarantine`` under its
+    ``load_id``; they keep every raw column plus ``reason``.
     """
     good, bad = split_bad_rows(raw, spec.checks)
     if spec.derive is not None:
         good = spec.derive(good)
-    quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad = store_bad_rows(bad, f"{out_dir.rstrip('/')}/quarantine", load_id)
     clean = merge_into_table(good, f"{out_dir.rstrip('/')}/clean", spec.key, clean_schema(spec),
                              spec.partition_by, spec.newest)
-    return LoadResult(clean, raw.sparkSession.read.parquet(quarantine_path))
+    return LoadResult(clean, bad)
 
 
 def _is_null(name: str) -> Callable[[], Column]:
@@ -199,7 +210,7 @@ ENCOUNTER_UPSERT = LoadSpec(table="encounter", key=["encounter_id"],
                             checks=[("encounter_id is null", _is_null("encounter_id"))], newest="updated_at")
 
 
-def load_ledger(t: Tables, out_dir: str) -> LoadResult:
+def load_ledger(t: Tables, out_dir: str, load_id: str | None = None) -> LoadResult:
     """Ledger load: malformed lines and lines whose transaction matches no charge go to quarantine."""
     charges = t.charge.select("transaction_id").distinct().withColumn("_has_charge", F.lit(True))
     raw = t.ledger_line.join(charges, "transaction_id", "left").select(*t.ledger_line.columns, "_has_charge")
@@ -208,17 +219,20 @@ def load_ledger(t: Tables, out_dir: str) -> LoadResult:
                                         ("transaction matches no charge", lambda: orphan)])
     good, bad = split_bad_rows(raw, spec.checks)
     good, bad = good.drop("_has_charge"), bad.drop("_has_charge")
-    quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad = store_bad_rows(bad, f"{out_dir.rstrip('/')}/quarantine", load_id)
     clean = merge_into_table(spec.derive(good), f"{out_dir.rstrip('/')}/clean", spec.key, clean_schema(spec),
                              spec.partition_by)
-    return LoadResult(clean, t.spark.read.parquet(quarantine_path))
+    return LoadResult(clean, bad)
+
 
+def upsert_encounters(batch: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
+    """Merge encounter versions into the current-state table at ``path``, newest ``updated_at`` winning.
 
-def upsert_encounters(batch: DataFrame, path: str) -> DataFrame:
-    """Merge encounter versions into the current-state table at ``path``, newest ``updated_at`` winning."""
+    Rows without an ``encounter_id`` go to the table ``<path>-quarantine``.
+    """
     spec = ENCOUNTER_UPSERT
-    good, _ = split_bad_rows(batch, spec.checks)
+    good, bad = split_bad_rows(batch, spec.checks)
+    store_bad_rows(bad, f"{path.rstrip('/')}-quarantine", load_id)
     return merge_into_table(good, path, spec.key, clean_schema(spec), newest=spec.newest)
 
 

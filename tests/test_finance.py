@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from carepath.plans import finance
 from carepath.sources.tables import Tables
 from tests.oracle import assert_same, spark_rows
@@ -67,10 +69,12 @@ def test_approx_daily_close_to_exact(spark, sf_dir):
 def test_metric_rows_rewrite_only_recomputed_dates(spark, sf_dir, scratch):
     df = finance.run_financial_encounter_summary(spark, sf_dir)
     path = f"{scratch}/metrics"
-    finance.write_metric_rows(df, path)
-    total = spark.read.parquet(path).count()
-    one_day = df.filter("interval_date = date'2023-03-01'")
-    finance.write_metric_rows(one_day, path)
-    assert spark.read.parquet(path).count() == total
-    assert spark_rows(spark.read.parquet(path).filter("interval_date = date'2023-03-01'").select(*df.columns)) \
-        == spark_rows(one_day)
+    first, last = df.agg(F.min("interval_date"), F.max("interval_date")).first()
+    finance.write_metric_rows(df, path, first, last)
+    assert spark_rows(finance.read_metric_rows(spark, path).select(*df.columns)) == spark_rows(df)
+
+    # All charges of one day have been voided since: the re-run finds no row for it.
+    day = df.select("interval_date").first()[0]
+    finance.write_metric_rows(df.filter(F.col("interval_date") != F.lit(day)), path, day, day)
+    left = finance.read_metric_rows(spark, path).select(*df.columns)
+    assert spark_rows(left) == spark_rows(df.filter(F.col("interval_date") != F.lit(day)))

@@ -75,3 +75,16 @@ def test_patient_names_and_registries_are_normalised(spark, odd_dir):
     df = loads.run_patient_load(spark, odd_dir)
     assert df.filter("patient_name <> upper(trim(patient_name))").count() == 0
     assert df.filter("registries is null or exists(registries, r -> r is null or r = '' or r <> trim(r))").count() == 0
+
+
+def test_each_load_keeps_its_own_bad_rows(spark, scratch):
+    schema = loads.clean_schema(loads.ENCOUNTER_UPSERT)
+    path = f"{scratch}/current"
+
+    def batch(provider):
+        return spark.createDataFrame([tuple(provider if f.name == "provider_id" else None for f in schema)], schema)
+
+    for load_id, provider in (("monday", "P1"), ("tuesday", "P2"), ("tuesday", "P3")):
+        loads.upsert_encounters(batch(provider), path, load_id)
+    kept = spark.read.parquet(f"{path}-quarantine").select("load_id", "provider_id").collect()
+    assert sorted(map(tuple, kept)) == [("monday", "P1"), ("tuesday", "P3")]
