@@ -72,11 +72,11 @@ def join_periods(df: DataFrame, day: Column | str, periods: DataFrame) -> DataFr
     """Rows of ``df`` paired with every period whose closed range holds ``day``.
 
     Rows in gaps between periods drop out; overlapping periods each get a copy.
-    The calendar is expanded to one row per day, which stays as small as the
-    parameter list, and is broadcast.
+    The calendar is expanded to one row per day; Spark broadcasts it if it is
+    small enough.
     """
     day_col = F.col(day) if isinstance(day, str) else day
     days = periods.select("*", F.explode(F.sequence("start_date", "end_date")).alias("_period_day"))
     return (df.withColumn("_row_day", F.to_date(day_col))
-            .join(F.broadcast(days), F.col("_row_day") == F.col("_period_day"), "inner")
+            .join(days, F.col("_row_day") == F.col("_period_day"), "inner")
             .drop("_row_day", "_period_day"))
