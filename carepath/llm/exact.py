@@ -12,6 +12,7 @@ normalised text, so that a fingerprint shared by chance merges nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from carepath.llm.text import unused_name
 from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import table_scan
 
+#: Digest rows that are coded, sent and marked together.
+BLOCK_ROWS = 500_000
+
 _ROWS = pa.schema([("row_id", pa.int64()), ("doc_id", pa.int64()), ("digest", pa.binary()), ("n_bytes", pa.int64()),
                    ("text_hash", pa.int64()), ("suspect", pa.bool_())])
 _ROWS_DDL = "row_id long, doc_id long, digest binary, n_bytes long, text_hash long, suspect boolean"
@@ -54,15 +58,21 @@ def golomb_decode(count: int, bits: int, unary: bytes, remainders: bytes) -> np.
     return np.cumsum(gaps, dtype=np.uint64)
 
 
-def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All digest rows of a partition as one Arrow block."""
-    batches = list(batches)
-    if batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batches[0].schema) as writer:
-            for batch in batches:
-                writer.write_batch(batch)
-        yield pa.record_batch({"block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest rows of a partition as Arrow blocks of about ``BLOCK_ROWS`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(map(len, held)) >= BLOCK_ROWS):
+            yield pa.record_batch({"block": pa.array([_stream(pa.Table.from_batches(held))], pa.binary())})
+            held = []
+        held.append(batch)
+
+
+def _stream(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _fingerprints(block: pa.Table) -> np.ndarray:
@@ -72,42 +82,40 @@ def _fingerprints(block: pa.Table) -> np.ndarray:
 
 
 def _sent(part: int, rows: list, owners: int) -> Iterator[tuple]:
-    """(owner, (partition, coded fingerprints, which of them repeat in this partition)) for each owner."""
-    for row in rows:
+    """(owner, (partition, block, coded fingerprints, which of them repeat in this block)) for each block and owner."""
+    for place, row in enumerate(rows):
         values, counts = np.unique(_fingerprints(pa.ipc.open_stream(row.block).read_all()), return_counts=True)
         owner = (values >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
         cuts = np.searchsorted(owner, np.arange(owners + 1, dtype=np.uint64))
         for k in np.flatnonzero(np.diff(cuts)):
             own = slice(cuts[k], cuts[k + 1])
-            yield int(k), (part, golomb_encode(values[own]), np.packbits(counts[own] > 1).tobytes())
+            yield int(k), (part, place, golomb_encode(values[own]), np.packbits(counts[own] > 1).tobytes())
 
 
 def _answered(messages: Iterator[tuple]) -> Iterator[tuple]:
-    """(partition, (owner, one bit for each fingerprint it sent, set where the fingerprint repeats anywhere))."""
+    """(partition, (block, owner, one bit for each fingerprint it sent, set where the fingerprint repeats anywhere))."""
     by_owner: dict[int, list] = {}
     for owner, message in messages:
         by_owner.setdefault(owner, []).append(message)
     for owner, sent in by_owner.items():
-        values = [golomb_decode(*coded) for _, coded, _ in sent]
-        local = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(v)).astype(bool) for v, (_, _, bits) in zip(values, sent)]
+        values = [golomb_decode(*coded) for _, _, coded, _ in sent]
+        local = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(v)).astype(bool) for v, (*_, bits) in zip(values, sent)]
         ordered = np.sort(np.concatenate(values + [v[again] for v, again in zip(values, local)]))
         repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        for (part, _, _), own in zip(sent, values):
-            yield part, (owner, len(own), np.packbits(np.isin(own, repeated)).tobytes())
+        for (part, place, _, _), own in zip(sent, values):
+            yield part, (place, owner, len(own), np.packbits(np.isin(own, repeated)).tobytes())
 
 
 def _marked(pair: tuple[list, list]) -> Iterator[tuple[bytes]]:
-    """A partition's rows with the answers of all owners written to their ``suspect`` column."""
+    """A partition's blocks with the answers of all owners written to their ``suspect`` column."""
     rows, answers = pair
-    for row in rows:
+    for place, row in enumerate(rows):
         block = pa.ipc.open_stream(row.block).read_all()
         values, where = np.unique(_fingerprints(block), return_inverse=True)
-        bits = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for _, (_, n, bits) in sorted(answers, key=lambda a: a[1][0])]
+        own = sorted(answer[1:] for _, answer in answers if answer[0] == place)
+        bits = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for _, n, bits in own]
         block = block.append_column("suspect", pa.array(np.concatenate(bits).astype(bool)[where]))
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, block.schema) as writer:
-            writer.write_table(block)
-        yield (sink.getvalue().to_pybytes(),)
+        yield (_stream(block),)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,33 +132,35 @@ def text_digests(docs: DataFrame) -> DataFrame:
                     F.unhex(F.sha2("plain", 256)).alias("digest"), F.octet_length("plain").cast("long").alias("n_bytes"), "text_hash"))
 
 
-def mark_suspects(digests: DataFrame) -> DataFrame:
-    """The rows of a stored digest table with ``suspect``: false only where no other row has the same digest.
+def mark_suspects(blocks: DataFrame) -> DataFrame:
+    """The digest rows of stored ``blocks`` with ``suspect``: false only where no other row has the same digest.
 
-    Rows stay in their partition; what travels is coded fingerprints and bits.
-    ``digests`` must read alike each time, as a written table does.
+    Blocks stay in their partition; what travels is coded fingerprints and bits.
+    ``blocks`` must read alike each time, as a written table does.  The marked
+    blocks are stored before they are unpacked, which keeps down the number of
+    Python workers that a task holds at once.
     """
-    spark = digests.sparkSession
-    blocks = digests.mapInArrow(_block, "block binary").rdd.mapPartitions(lambda rows: [list(rows)])
+    spark = blocks.sparkSession
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(blocks.getNumPartitions(), owners)
-    if parts > blocks.getNumPartitions():  # a small table: partitions without rows, so that answers spread as widely as questions
-        spare = parts - blocks.getNumPartitions()
-        blocks = blocks.union(spark.sparkContext.parallelize(range(spare), spare).map(lambda _: []))
-    sent = blocks.mapPartitionsWithIndex(lambda part, rows: (x for block in rows for x in _sent(part, block, owners)))
+    parts = max(blocks.rdd.getNumPartitions(), owners)
+    spare = parts - blocks.rdd.getNumPartitions()
+    if spare:  # a small table: partitions without blocks, so that answers spread as widely as questions
+        blocks = blocks.union(spark.range(0, spare, 1, spare).select(F.lit(None).cast("binary")))
+    held = blocks.rdd.mapPartitions(lambda rows: [[row for row in rows if row.block is not None]])
+    sent = held.mapPartitionsWithIndex(lambda part, lists: (x for rows in lists for x in _sent(part, rows, owners)))
     answers = (sent.partitionBy(owners, int).mapPartitions(_answered)
                .partitionBy(parts, int).mapPartitions(lambda rows: [list(rows)]))
-    marked = spark.createDataFrame(blocks.zip(answers).flatMap(_marked), "block binary")
+    marked = materialize_stage(spark.createDataFrame(held.zip(answers).flatMap(_marked), "block binary"), "marked-blocks")
     return marked.mapInArrow(_unpacked, _ROWS_DDL)
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
     """The digest rows of ``docs``, each with the ``first`` row of its group of equal texts and the ``group_size``."""
-    digests = materialize_stage(text_digests(docs), "digests")
+    blocks = materialize_stage(text_digests(docs).mapInArrow(_blocks, "block binary"), "digest-blocks")
     itself = F.struct("doc_id", "row_id", "text_hash")
-    if digests.isEmpty():
-        return digests.withColumns({"first": itself, "group_size": F.lit(1).cast("long")})
-    marked = materialize_stage(mark_suspects(digests), "suspects")
+    if blocks.isEmpty():
+        return text_digests(docs).withColumns({"first": itself, "group_size": F.lit(1).cast("long")})
+    marked = materialize_stage(mark_suspects(blocks), "suspects")
     alone, suspects = marked.filter(~F.col("suspect")), marked.filter("suspect")
     groups = materialize_stage(suspects.groupBy("digest", "n_bytes")
                                .agg(F.min(itself).alias("first"), F.count("*").alias("group_size")), "copy-groups")
