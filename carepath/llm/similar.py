@@ -27,8 +27,8 @@ from carepath.sources.tables import table_scan
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-#: Sets compared in one task; larger groups are split into pairs of blocks of half that size.
-GROUP_SETS = 20_000
+#: Members of the sets compared in one task; larger groups are split into pairs of blocks of half that size.
+GROUP_MEMBERS = 8_000_000
 #: How often a group's leader is replaced by the leader it has itself.
 LEADER_STEPS = 1
 
@@ -125,23 +125,23 @@ def linked_labels(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     already belong with the most typical set are not looked up again, as any
     link of theirs is found from its other end.
     """
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    members, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    majority = counts * 2 > len(sets)
-    extra = ~majority[where]
-    has = np.zeros((len(sets), int(majority.sum())), bool)
-    column = np.cumsum(majority) - 1
-    has[owner[~extra], column[where[~extra]]] = True
-    lack_owner, lack_column = np.nonzero(~has)
-    who = np.concatenate([owner[extra], lack_owner])
-    what = np.concatenate([where[extra], np.flatnonzero(majority)[lack_column]])
-    apart = np.bincount(who, minlength=len(sets))
-
-    by_member = np.argsort(what, kind="stable")
-    lists, starts = who[by_member], np.searchsorted(what[by_member], np.arange(len(members) + 1))
-    by_set = np.argsort(who, kind="stable")
-    differences = np.split(what[by_set], np.cumsum(apart)[:-1])
+    sizes, half = np.array([len(s) for s in sets]), len(sets) // 2
+    ordered = np.sort(np.concatenate(sets))
+    majority = np.unique(ordered[half:][ordered[half:] == ordered[:len(ordered) - half]])
+    del ordered
+    differences = [np.setxor1d(s, majority, assume_unique=True) for s in sets]
+    apart = np.array([len(d) for d in differences])
+
+    values = np.concatenate(differences)
+    by_member = np.argsort(values, kind="stable")
+    lists, values = np.repeat(np.arange(len(sets), dtype=np.int32), apart)[by_member], values[by_member]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    starts = np.append(np.flatnonzero(new), len(values))
+    what = np.empty(len(values), np.int64)
+    what[by_member] = np.cumsum(new) - 1
+    differences = np.split(what, np.cumsum(apart)[:-1])
+    del values, by_member, new
 
     labels = np.arange(len(sets))
     order = np.argsort(apart, kind="stable")
@@ -162,9 +162,10 @@ def linked_labels(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 
 def _compared(percent: int):
     def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("doc_id")
-        ids = group["doc_id"].to_numpy()
-        labels = linked_labels([np.frombuffer(m.as_buffer(), np.uint64) for m in group["members"]], percent)
+        ids, sets = group["doc_id"].to_numpy(), [np.frombuffer(m.as_buffer(), np.uint64) for m in group["members"]]
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        labels = linked_labels([sets[k] for k in order], percent)
         moved = np.flatnonzero(labels != np.arange(len(labels)))
         return pa.table({"doc_id": ids[moved], "other_id": ids[labels[moved]]})
     return compare
@@ -214,17 +215,17 @@ def meeting_groups(sketches: DataFrame) -> DataFrame:
 def similar_links(docs: DataFrame, sketches: DataFrame, firsts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (doc_id, other_id) that connect exactly the sets that are connected by similarity.
 
-    ``firsts`` names one document for each different set of the ``sketches``.
+    ``firsts`` names one document for each different set of the ``sketches``, and the set's size.
     """
     spark = docs.sparkSession
-    groups = materialize_stage(meeting_groups(sketches).join(firsts, "set_no").select("leader", F.col("first_id").alias("doc_id")),
+    groups = materialize_stage(meeting_groups(sketches).join(firsts, "set_no").select("leader", F.col("first_id").alias("doc_id"), "n_members"),
                                "similar-groups")
     ids = groups.select("doc_id").distinct()
     wanted = spark.sparkContext.broadcast(seen_filters(ids, _id_hashes, bits_for(ids.count())).once)
     sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_sets_of(wanted, size), "doc_id long, members binary")
 
     # A large group is compared as all pairs of its blocks, each pair a task of its own.
-    blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") * 2 / GROUP_SETS).cast("int").alias("blocks"))
+    blocks = groups.groupBy("leader").agg(F.ceil(F.sum("n_members") * 2 / GROUP_MEMBERS).cast("int").alias("blocks"))
     blocks = materialize_stage(blocks.select(F.col("leader").alias("led"), F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1).alias("blocks")),
                                "group-blocks")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -249,7 +250,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
                                  .mapInArrow(_sketched(size, percent), _SKETCH),
                                  "sketches")
     firsts = materialize_stage(sketches.filter("n_shingles > 0").groupBy("set_id", "set_no")
-                               .agg(F.min("doc_id").alias("first_id")), "sets")
+                               .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_members")), "sets")
     links = materialize_texts(similar_links(docs, sketches, firsts, size, percent), "similar-links")
     ends = links.select("doc_id", F.col("other_id").alias("link")).union(links.select("other_id", "other_id"))
     nodes = ends.select("doc_id").distinct()
