@@ -1,9 +1,11 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
 Two sets that are similar enough differ in few members.  Each set is cut by
-hash range into more blocks than that, so any two linked sets agree in at least
-one whole block.  Index lists hold the sets that share a block at one position;
-sets that share none are skipped without being looked at.  The sets that meet
+hash range into more blocks than that, so any two linked sets agree in a known
+number of whole blocks.  Index lists hold the sets that share a block at one
+position.  As long as linked sets still share a block, each set leaves its
+longest lists, so a passage that many texts quote brings none of them together;
+sets that share no list are skipped without being looked at.  The sets that meet
 under one leader of such lists are compared together, and there each set's
 answers are derived from those of the group's majority set: only the few
 members in which a set differs from it are looked up.  Every link is exact.
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.bloom import bits_for, may_contain, seen_filters
@@ -31,6 +33,8 @@ PERCENT = 90
 GROUP_MEMBERS = 8_000_000
 #: How often a group's leader is replaced by the leader it has itself.
 LEADER_STEPS = 1
+#: Blocks added for each member in which linked sets may differ; more blocks let a set leave more of its long lists.
+SPARE_SHARE = 0.15
 
 
 def _size_levels() -> np.ndarray:
@@ -51,53 +55,58 @@ def shingles(raw: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, max(1, len(words)))))
 
 
-def block_keys(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Index keys of a set: one for each block, at each size level where it can meet a linked set.
+def block_keys(found: np.ndarray, percent: int = PERCENT) -> list[tuple[np.ndarray, int]]:
+    """Index keys of a set, one for each block, and how many of them it can do without; at each size level where it can meet a linked set.
 
     Sets linked at ``percent`` whose sizes stay below ``top`` differ in at most
     (100 - percent) / (100 + percent) * 2 * top members, and in no more blocks.
     There are ``spare`` blocks and one more than that, so linked sets agree in
     more than ``spare`` blocks.  Blocks without members say nothing and are left
-    out, unless a set has more than ``spare`` of them; so what linked sets agree
-    in is never left out altogether.
+    out, unless a set has more than ``spare`` of them.  What remains of the
+    spare ones is the number of keys that the set can do without: if each set
+    leaves out its first ones in an order that all sets use, the last key that
+    two linked sets share is still there in both.
     """
     if len(found) == 0:
-        return np.zeros(0, np.int64)
+        return []
     level = int(np.searchsorted(LEVELS, len(found), "right")) - 1
     levels = [level] + [level + 1] * bool(100 * len(found) >= percent * LEVELS[level + 1])
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(found), dtype=np.uint64)])
     keys = []
     for level in levels:
         differences = int((100 - percent) * 2 * (LEVELS[level + 1] - 1) // (100 + percent))
-        usual = differences * np.exp(-LEVELS[level] / max(differences, 1))  # empty blocks of a set of this level
-        spare = int(np.ceil(usual + 3 * np.sqrt(usual)))
+        likely = 1.3 * differences  # blocks, to judge how many of a set of this level are empty
+        usual = likely * np.exp(-LEVELS[level] / max(likely, 1))
+        spare = int(np.ceil(usual + 3 * np.sqrt(usual) + SPARE_SHARE * differences))
         blocks = differences + spare + 1
         place = np.arange(blocks, dtype=np.uint64)
         cuts = np.append(np.searchsorted(found, place * np.uint64((2**64 - 1) // blocks)), len(found))
-        signs = mixed(sums[cuts[1:]] - sums[cuts[:-1]] + mixed(place * np.uint64(1 << 20) + np.uint64(level)))
+        signs = mixed(sums[cuts[1:]] - sums[cuts[:-1]] + mixed(place * np.uint64(1 << 20) + np.uint64(level))).view(np.int64)
         filled = cuts[1:] > cuts[:-1]
-        keys.append(signs[filled] if blocks - filled.sum() <= spare else signs)
-    return np.concatenate(keys).view(np.int64)
+        left = spare - int(blocks - filled.sum())
+        keys.append((signs[filled], left) if left >= 0 else (signs, 0))
+    return keys
 
 
-_SKETCH = "doc_id long, n_shingles long, set_id binary, set_no long, keys array<long>"
+_SKETCH = "doc_id long, n_shingles long, set_id binary, set_no long, keys array<long>, n_keys array<int>, n_spare array<int>"
 
 
 def _sketched(size: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, ids, keys, ends = [], [], [], [0]
+            n, ids, keys = [], [], []
             for raw in raw_texts(batch["text"]):
                 found = shingles(raw, size)
                 n.append(len(found))
                 ids.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 keys.append(block_keys(found, percent))
-                ends.append(ends[-1] + len(keys[-1]))
-            keys = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
             numbers = pa.array(np.frombuffer(b"".join(ids), np.int64)[::2])
-            yield pa.record_batch([batch["doc_id"], pa.array(n, pa.int64()), pa.array(ids, pa.binary()), numbers,
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), keys)],
-                                  names=["doc_id", "n_shingles", "set_id", "set_no", "keys"])
+            columns = {
+                "doc_id": batch["doc_id"], "n_shingles": pa.array(n, pa.int64()), "set_id": pa.array(ids, pa.binary()), "set_no": numbers,
+                "keys": pa.array([np.concatenate([k for k, _ in own]) if own else [] for own in keys], pa.list_(pa.int64())),
+                "n_keys": pa.array([[len(k) for k, _ in own] for own in keys], pa.list_(pa.int32())),
+                "n_spare": pa.array([[spare for _, spare in own] for own in keys], pa.list_(pa.int32()))}
+            yield pa.record_batch(columns)
     return sketch
 
 
@@ -177,30 +186,38 @@ def _key_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _keys_among(wanted):
-    """The (key, set_no) rows whose key may be among the ``wanted``."""
+    """The ``key, set_no, level, n_spare`` rows whose key may be among the ``wanted``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["keys"].flatten().to_numpy(zero_copy_only=False)
-            sets = np.repeat(batch["set_no"].to_numpy(), np.diff(batch["keys"].offsets.to_numpy()))
-            hit = may_contain(wanted.value, keys.view(np.uint64))
-            yield pa.record_batch([pa.array(keys[hit]), pa.array(sets[hit])], names=["key", "set_no"])
+            n_levels = np.diff(batch["n_keys"].offsets.to_numpy())
+            level = np.arange(n_levels.sum()) - np.repeat(np.cumsum(n_levels) - n_levels, n_levels)
+            of_key = np.repeat(np.arange(len(level)), batch["n_keys"].flatten().to_numpy(zero_copy_only=False))
+            hit = np.flatnonzero(may_contain(wanted.value, keys.view(np.uint64)))
+            of_key = of_key[hit]
+            yield pa.record_batch({
+                "key": keys[hit], "set_no": np.repeat(batch["set_no"].to_numpy(), n_levels)[of_key],
+                "level": level[of_key].astype(np.int32), "n_spare": batch["n_spare"].flatten().to_numpy(zero_copy_only=False)[of_key]})
     return find
 
 
 def meeting_groups(sketches: DataFrame) -> DataFrame:
-    """``leader, set_no``: groups of sets such that any two sets with a common key share a group.
+    """``leader, set_no``: groups of sets such that any two linked sets share a group.
 
     The sets of an index list meet under the list's most connected set, or
     rather under the most connected one that this set meets itself: without
     that step, lists of the same sets would have many different leaders.
+    Each set first leaves as many of its longest lists as it can do without.
     """
     placed = sketches.select(F.explode("keys").alias("key"), "set_no")
     lists = materialize_stage(placed.groupBy("key").agg(F.min("set_no").alias("first"), F.max("set_no").alias("last"), F.count("*").alias("n"))
                               .filter("first < last").select("key", "n"), "index-lists")
     # Most keys have one set only; a filter of the others keeps them out of the next shuffle.
     wanted = sketches.sparkSession.sparkContext.broadcast(seen_filters(lists.select("key"), _key_numbers, bits_for(lists.count())).once)
-    placed = sketches.select("set_no", "keys").mapInArrow(_keys_among(wanted), "key long, set_no long")
-    shared = materialize_texts(placed.join(lists, "key").distinct(), "shared-keys")
+    placed = sketches.select("set_no", "keys", "n_keys", "n_spare").mapInArrow(_keys_among(wanted), "key long, set_no long, level int, n_spare int")
+    longest = Window.partitionBy("set_no", "level").orderBy(F.desc("n"), "key")
+    shared = materialize_texts(placed.join(lists, "key").distinct().withColumn("place", F.row_number().over(longest))
+                               .filter("place > n_spare").select("key", "set_no", "n"), "shared-keys")
     weights = materialize_stage(shared.groupBy("set_no").agg(F.sum("n").alias("weight")), "set-weights")
     leaders = materialize_stage(shared.join(weights, "set_no").groupBy("key")
                                 .agg(F.max(F.struct("weight", "set_no")).alias("top")), "list-leaders")
