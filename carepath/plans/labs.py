@@ -62,8 +62,8 @@ def standing_order_results(t: Tables) -> DataFrame:
 
 def lab_turnaround_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th-percentile hours from specimen day to result, per result kind and month."""
-    hours = ((F.unix_micros(F.col("result_time").cast("timestamp"))
-              - F.unix_micros(F.col("specimen_taken_date").cast("timestamp"))) / F.lit(3_600_000_000.0))
+    waited = F.col("result_time").cast("timestamp_ntz") - F.col("specimen_taken_date").cast("timestamp_ntz")
+    hours = waited.cast("interval second").cast("decimal(18,6)").cast("double") / 3600
     rows = (distinct_by_key(t.lab_result.select("order_id", "specimen_taken_date", "result_time", "result_kind"), "order_id")
             .filter(F.col("specimen_taken_date").isNotNull() & F.col("result_time").isNotNull()
                     & F.col("result_kind").isNotNull())

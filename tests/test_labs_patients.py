@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,18 @@ def test_rollup_is_published_as_a_view(spark, small_dir):
     assert spark.table(labs.ROLLUP_VIEW).count() == labs.run_lab_results_rollup(spark, small_dir).count()
 
 
+def test_turnaround_ignores_clock_changes_of_the_session_zone(spark):
+    rows = spark.sql("""SELECT 1L AS order_id, DATE '2024-03-10' AS specimen_taken_date,
+                        TIMESTAMP_NTZ '2024-03-10 12:30:00' AS result_time, 'hiv' AS result_kind""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = labs.lab_turnaround_quantiles(SimpleNamespace(lab_result=rows)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (got.n, got.p50, got.p90) == (1, 12.5, 12.5)
+
+
 def test_turnaround_quantiles_within_rank_error(spark, sf_dir):
     t = Tables(spark, sf_dir)
     got = {(r.result_kind, r.month): r for r in labs.lab_turnaround_quantiles(t).collect()}
