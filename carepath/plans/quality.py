@@ -111,8 +111,10 @@ def measure_capture_audit(t: Tables, start: _dt.date = DEFAULT_AUDIT_START, end:
     heights = (t.flowsheet_value
                .filter((F.trim("measure_id") == F.lit(HEIGHT_MEASURE)) & flag_is_yes("is_accepted")
                        & (F.trim("value") != F.lit("")))
-               .select(F.col("inpatient_data_id").alias("flowsheet_data_id")).distinct()
+               .select(F.col("inpatient_data_id").cast("string").alias("_record")).distinct()
                .withColumn("_height", F.lit(1)))
+    # Many visits have no flowsheet record: a key of their own, which matches nothing, spreads them over all tasks.
+    record = F.coalesce(F.col("flowsheet_data_id").cast("string"), F.concat(F.lit("none "), F.col("encounter_id").cast("string")))
     departments = t.department.select("department_id", "department_name", "location_id", "location_name")
     visits = (current_encounters(t.encounter, ["patient_id", "contact_date", "appt_status", "department_id",
                                                "provider_id", "flowsheet_data_id"])
@@ -122,7 +124,7 @@ def measure_capture_audit(t: Tables, start: _dt.date = DEFAULT_AUDIT_START, end:
               .filter(_in_list("location_id", location_ids)))
     captured = (F.when(F.col("flowsheet_data_id").isNull(), F.lit(None).cast("int"))
                 .otherwise(F.coalesce(F.col("_height"), F.lit(0))))
-    out = (visits.join(heights, "flowsheet_data_id", "left")
+    out = (visits.withColumn("_record", record).join(heights, "_record", "left")
            .join(t.patient.select("patient_id", "patient_name", "mrn"), "patient_id", "left")
            .join(t.provider.select("provider_id", "provider_name"), "provider_id", "left")
            .withColumn("height_captured", captured))
