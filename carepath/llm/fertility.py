@@ -5,8 +5,8 @@ encoded data and mangled characters need many, fall back to single bytes, or
 repeat a handful of tokens.  Each document gets its characters per token, its
 share of byte-fallback tokens (pieces of a character that the vocabulary has no
 token for) and the entropy of its tokens; a document outside the usual band of
-its language is rejected.  The bands are medians and spreads over all documents
-of the language (of the script where no language is given) of about the same
+its language is rejected.  The bands are medians and spreads over the different
+texts of the language (of the script where no language is given) of about the same
 length, as longer texts use more different tokens.
 """
 
@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm.text import IS_CHAR_START, IS_SPACE, materialize_texts, prefix_hash, raw_texts, span_hashes, unused_name, window_hashes, word_spans
+from carepath.llm.text import IS_CHAR_START, IS_SPACE, materialize_texts, prefix_hash, raw_texts, sequence_hash, span_hashes, unused_name, window_hashes, word_spans
 from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import table_scan
 
@@ -43,7 +43,7 @@ SCRIPTS = {"cyrillic": "Ѐ-ԯ", "greek": "Ͱ-Ͽ", "arabic": "؀-ۿ", "hebrew": "
            "devanagari": "ऀ-ॿ", "hangul": "가-힯", "kana": "぀-ヿ", "han": "一-鿿"}
 
 _SCHEMA = """row_id long, doc_id long, band string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
-    n_repeat_words long, chars_per_token double, byte_share double, token_entropy double"""
+    n_repeat_words long, text_key long, chars_per_token double, byte_share double, token_entropy double"""
 
 
 @lru_cache(maxsize=2)
@@ -71,18 +71,19 @@ def repeated_window_words(words: np.ndarray, size: int = 3) -> int:
     return int((np.cumsum(covered) > 0).sum())
 
 
-def base_counts(raw: np.ndarray) -> tuple[int, int, int, int, int]:
-    """``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of a text's bytes."""
+def base_counts(raw: np.ndarray) -> tuple[int, int, int, int, int, int]:
+    """``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, text_key`` of a text's bytes."""
     if len(raw) == 0:
-        return 0, 0, 0, 0, 0
+        return 0, 0, 0, 0, 0, 0
     starts, ends = word_spans(raw)
     prefix = prefix_hash(raw)
     breaks = np.flatnonzero(raw == 10)
     line_starts, line_ends = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(raw)]])
     worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     lines = span_hashes(prefix, line_starts[worded], line_ends[worded])
+    words = span_hashes(prefix, starts, ends)
     return (len(starts), int((IS_CHAR_START[raw] & ~IS_SPACE[raw]).sum()), int(_SYMBOLS[raw].sum()),
-            len(lines) - len(np.unique(lines)), repeated_window_words(span_hashes(prefix, starts, ends)))
+            len(lines) - len(np.unique(lines)), repeated_window_words(words), sequence_hash(words))
 
 
 def token_measures(text: str, path: str) -> tuple[float, float, float]:
@@ -133,19 +134,22 @@ def with_verdicts(measured: DataFrame, band_width: float = BAND_WIDTH) -> DataFr
     """A stored table of measures with ``base_failed`` and ``kept``.
 
     A document is compared with those that pass the base rules, have its
-    language and its number of words up to a factor of two.  It is rejected if
+    language and its number of words up to a factor of two; copies of a text
+    count once, so that they cannot set their own band.  It is rejected if
     it has too few characters per token, too many byte-fallback tokens or too
     little entropy: further from the median than ``band_width`` median
     deviations and than the least distance in ``LIMITS``.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = measured.withColumns({"base_failed": base_failed, "octave": F.floor(F.log2(F.col("n_words") + F.lit(0.5)))})
-    passed = rows.filter(~F.col("base_failed"))
     same_band = [F.col("band") == F.col("of_band"), F.col("octave") == F.col("of_octave")]
-    of_band = [F.col("band").alias("of_band"), F.col("octave").alias("of_octave")]
-    middles = materialize_stage(passed.groupBy(*of_band).agg(
+    of_band = ["of_band", "of_octave"]
+    texts = materialize_stage(rows.filter(~F.col("base_failed")).groupBy(
+        F.col("band").alias("of_band"), F.col("octave").alias("of_octave"), "text_key").agg(
+        *[F.min(name).alias(name) for name in LIMITS]), "different-texts")
+    middles = materialize_stage(texts.groupBy(*of_band).agg(
         *[F.percentile_approx(name, 0.5, 1000).alias(f"{name}_middle") for name in LIMITS]), "band-middles")
-    bands = materialize_stage(passed.join(middles, same_band).groupBy(*of_band).agg(
+    bands = materialize_stage(texts.join(middles, of_band).groupBy(*of_band).agg(
         *[F.first(f"{name}_middle").alias(f"{name}_middle") for name in LIMITS],
         *[F.percentile_approx(F.abs(F.col(name) - F.col(f"{name}_middle")), 0.5, 1000).alias(f"{name}_spread") for name in LIMITS]),
         "bands")

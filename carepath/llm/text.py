@@ -91,6 +91,12 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def sequence_hash(words: np.ndarray) -> int:
+    """Signed 64-bit hash of a whole text's word hashes; texts that differ in white space only hash alike."""
+    up, _ = _Powers.upto(len(words))
+    return int(mixed((words * up[:len(words)]).sum(keepdims=True)).view(np.int64)[0])
+
+
 def raw_texts(column: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of an Arrow column, without copying; null reads as empty."""
     column = column.cast(pa.large_binary())

@@ -117,6 +117,29 @@ def test_quality_counts(docs, texts, nothing):
     assert fertility.quality_rules(nothing).count() == 0
 
 
+@pytest.fixture(scope="module")
+def judged(spark):
+    """Verdicts of the quality rules on (doc_id, text, lang) rows."""
+    def judge(rows):
+        return {r.doc_id: r.kept for r in fertility.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    return judge
+
+
+def junk(rng: random.Random, n: int) -> str:
+    """Markup debris made up for the tests."""
+    return " ".join(w + rng.choice(["$$$", "###"]) for w in prose(rng, n))
+
+
+def test_copies_do_not_set_their_own_band(judged):
+    rng = random.Random(11)
+    rows = [(k, " ".join(rng.choices(WORDS[:8 + k % 12], k=60)), "en") for k in range(60)] + [(60, junk(rng, 60), "en")]
+    alone = judged(rows)
+    assert not alone[60] and sum(alone.values()) == 60
+    for copied in (60, 11):
+        copies = [(100 + k, rows[copied][1].replace(" ", "\n", k % 2), "en") for k in range(200)]
+        assert judged(rows + copies) == alone | {k: alone[copied] for k, _, _ in copies}
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similar_documents(docs, texts, nothing, size, percent):
     sets = {}
