@@ -39,10 +39,15 @@ PART_CHARS = 1_000_000
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
-SCRIPTS = {"cyrillic": "Ѐ-ԯ", "greek": "Ͱ-Ͽ", "arabic": "؀-ۿ", "hebrew": "֐-׿",
-           "devanagari": "ऀ-ॿ", "hangul": "가-힯", "kana": "぀-ヿ", "han": "一-鿿"}
-
-_SCHEMA = """row_id long, doc_id long, band string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
+#: First and last character of each script that is told from latin.
+SCRIPTS = {"cyrillic": "\u0400\u052f", "greek": "\u0370\u03ff", "arabic": "\u0600\u06ff", "hebrew": "\u0590\u05ff", "devanagari": "\u0900\u097f",
+           "hangul": "\uac00\ud7af", "kana": "\u3040\u30ff", "han": "\u4e00\u9fff", "armenian": "\u0530\u058f",
+           "indic": "\u0980\u0dff", "thai": "\u0e00\u0eff", "tibetan": "\u0f00\u0fff", "burmese": "\u1000\u109f",
+           "georgian": "\u10a0\u10ff", "ethiopic": "\u1200\u139f", "khmer": "\u1780\u17ff"}
+#: A band leans on those of similar texts as if they were this many texts of its own.
+LEANING = 20
+
+_SCHEMA = """row_id long, doc_id long, band string, script string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, text_key long, chars_per_token double, byte_share double, token_entropy double"""
 
 
@@ -101,63 +106,101 @@ def token_measures(text: str, path: str) -> tuple[float, float, float]:
     return len(text) / total, float(share[partial[seen]].sum()), float(-(share * np.log2(share)).sum())
 
 
+def script_of(text: str) -> str:
+    """The first listed script of which a text has at least ten characters, else latin."""
+    counts = np.zeros(len(SCRIPTS), np.int64)
+    for at in range(0, 0 if text.isascii() else len(text), PART_CHARS):
+        codes = np.frombuffer(text[at:at + PART_CHARS].encode("utf-32-le"), np.uint32)
+        codes = codes[codes >= min(map(ord, "".join(SCRIPTS.values())))]
+        if len(codes):
+            counts += [int(((codes >= ord(first)) & (codes <= ord(last))).sum()) for first, last in SCRIPTS.values()]
+    return next((name for name, n in zip(SCRIPTS, counts) if n >= 10), "latin")
+
+
 def _measured(path: str):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, measures = [], []
+            scripts, counts, measures = [], [], []
             for raw in raw_texts(batch["text"]):
+                text = raw.tobytes().decode("utf-8", "replace")
+                scripts.append(script_of(text))
                 counts.append(base_counts(raw))
-                measures.append(token_measures(raw.tobytes().decode("utf-8", "replace"), path))
-            columns = [batch["row_id"], batch["doc_id"], batch["band"]]
+                measures.append(token_measures(text, path))
+            bands = [f"script:{script}" if lang is None else lang for lang, script in zip(batch["lang"].to_pylist(), scripts)]
+            columns = [batch["row_id"], batch["doc_id"], pa.array(bands, pa.string()), pa.array(scripts, pa.string())]
             columns += [pa.array(c, pa.int64()) for c in zip(*counts)] + [pa.array(c, pa.float64()) for c in zip(*measures)]
             yield pa.record_batch(columns, names=[c.split()[0] for c in _SCHEMA.split(",")])
     return measure
 
 
-def script_of(text: Column) -> Column:
-    """The first listed script of which a text has at least ten letters, else latin."""
-    found = F.lit("latin")
-    for name, letters in reversed(SCRIPTS.items()):
-        found = F.when(text.rlike(f"(?s)(?:[{letters}].*?){{10}}"), name).otherwise(found)
-    return found
-
-
 def measure_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Base counts and token measures of every whole text, with its ``band``: language, or script where that is null."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("lang"), F.concat(F.lit("script:"), script_of(F.coalesce("text", F.lit(""))))).alias("band"), "text")
+                       "lang", "text")
     return rows.mapInArrow(_measured(path), _SCHEMA)
 
 
+def _joint_bands(parts: DataFrame, key: str, weight: Column) -> DataFrame:
+    """One band for each ``key`` from the bands of its parts, as much wider as these differ from each other."""
+    middles = parts.groupBy(key).agg(*[(F.sum(weight * F.col(f"{name}_middle")) / F.sum(weight)).alias(f"{name}_joint") for name in LIMITS])
+    return parts.join(middles, key).groupBy(key).agg(
+        F.sum("n_texts").alias("n_texts"), F.max_by("script", "n_texts").alias("main_script"),
+        *[F.first(f"{name}_joint").alias(f"{name}_middle") for name in LIMITS],
+        *[(F.sum(weight * (F.col(f"{name}_reach") + F.abs(F.col(f"{name}_middle") - F.col(f"{name}_joint")))) / F.sum(weight)).alias(
+            f"{name}_reach") for name in LIMITS])
+
+
+def _leaning(bands: DataFrame, wider: DataFrame, key: str) -> DataFrame:
+    """``bands`` drawn towards the wider band of their ``key``, the more the fewer texts they have."""
+    values = [f"{name}_{part}" for name in LIMITS for part in ("middle", "reach")]
+    wider = wider.select(key, *[F.col(v).alias(f"wider_{v}") for v in values])
+    own = F.col("n_texts") / (F.col("n_texts") + LEANING)
+    return bands.join(wider, key).withColumns({v: own * F.col(v) + (1 - own) * F.col(f"wider_{v}") for v in values}).select(bands.columns)
+
+
+def usual_bands(texts: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
+    """Middle and reach of each measure for every language and octave of ``texts``.
+
+    The reach is ``band_width`` median deviations, at least the distance in
+    ``LIMITS``.  A band of few texts says little, and one of a single text only
+    repeats it, so each leans on the band of its whole language, and that on the
+    band of its script, in which all well-known languages count about the same.
+    """
+    cell = ["of_band", "of_octave"]
+    middles = materialize_stage(texts.groupBy(*cell).agg(
+        *[F.percentile_approx(name, 0.5, 1000).alias(f"{name}_middle") for name in LIMITS]), "band-middles")
+    octaves = materialize_stage(texts.join(middles, cell).groupBy(*cell).agg(
+        F.count("*").alias("n_texts"), F.mode("script", True).alias("script"),
+        *[F.first(f"{name}_middle").alias(f"{name}_middle") for name in LIMITS],
+        *[F.greatest(band_width * F.percentile_approx(F.abs(F.col(name) - F.col(f"{name}_middle")), 0.5, 1000), F.lit(least)).alias(
+            f"{name}_reach") for name, (_, least) in LIMITS.items()]), "octave-bands")
+    languages = materialize_stage(_joint_bands(octaves, "of_band", F.col("n_texts")).withColumnRenamed("main_script", "script"), "language-bands")
+    scripts = _joint_bands(languages, "script", F.col("n_texts") / (F.col("n_texts") + LEANING))
+    return materialize_stage(_leaning(octaves, _leaning(languages, scripts, "script"), "of_band"), "bands")
+
+
 def with_verdicts(measured: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     """A stored table of measures with ``base_failed`` and ``kept``.
 
     A document is compared with those that pass the base rules, have its
     language and its number of words up to a factor of two; copies of a text
-    count once, so that they cannot set their own band.  It is rejected if
-    it has too few characters per token, too many byte-fallback tokens or too
-    little entropy: further from the median than ``band_width`` median
-    deviations and than the least distance in ``LIMITS``.
+    count once, so that they cannot set their own band.  It is rejected if it
+    has too few characters per token, too many byte-fallback tokens or too
+    little entropy: further from the middle than ``usual_bands`` reach.  Only a
+    text whose script no other text has is compared with nothing.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = measured.withColumns({"base_failed": base_failed, "octave": F.floor(F.log2(F.col("n_words") + F.lit(0.5)))})
-    same_band = [F.col("band") == F.col("of_band"), F.col("octave") == F.col("of_octave")]
-    of_band = ["of_band", "of_octave"]
     texts = materialize_stage(rows.filter(~F.col("base_failed")).groupBy(
         F.col("band").alias("of_band"), F.col("octave").alias("of_octave"), "text_key").agg(
-        *[F.min(name).alias(name) for name in LIMITS]), "different-texts")
-    middles = materialize_stage(texts.groupBy(*of_band).agg(
-        *[F.percentile_approx(name, 0.5, 1000).alias(f"{name}_middle") for name in LIMITS]), "band-middles")
-    bands = materialize_stage(texts.join(middles, of_band).groupBy(*of_band).agg(
-        *[F.first(f"{name}_middle").alias(f"{name}_middle") for name in LIMITS],
-        *[F.percentile_approx(F.abs(F.col(name) - F.col(f"{name}_middle")), 0.5, 1000).alias(f"{name}_spread") for name in LIMITS]),
-        "bands")
+        *[F.min(name).alias(name) for name in ("script", *LIMITS)]), "different-texts")
     outside = F.lit(False)
-    for name, (side, least) in LIMITS.items():
-        beyond = (F.col(name) - F.col(f"{name}_middle")) * side
-        outside = outside | (beyond > F.greatest(band_width * F.col(f"{name}_spread"), F.lit(least)))
-    return rows.join(bands, same_band, "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
+    for name, (side, _) in LIMITS.items():
+        outside = outside | ((F.col(name) - F.col(f"{name}_middle")) * side > F.col(f"{name}_reach"))
+    same_band = [F.col("band") == F.col("of_band"), F.col("octave") == F.col("of_octave")]
+    return rows.join(usual_bands(texts, band_width).drop("script"), same_band, "left").withColumn(
+        "kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
 
 
 def quality_rules(docs: DataFrame, tokenizer_dir: str | None = None, band_width: float = BAND_WIDTH) -> DataFrame:

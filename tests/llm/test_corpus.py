@@ -140,6 +140,17 @@ def test_copies_do_not_set_their_own_band(judged):
         assert judged(rows + copies) == alone | {k: alone[copied] for k, _, _ in copies}
 
 
+def test_lone_documents_are_judged(judged):
+    rng = random.Random(12)
+    rows = [(k, " ".join(prose(rng, 60 + k)), ["en", "de"][k % 2]) for k in range(80)]
+    lone = [("en", 3000), ("fi", 100), (None, 100), ("sv", 3000)]
+    rows += [(100 + k, junk(rng, n), lang) for k, (lang, n) in enumerate(lone)]
+    assert [k for k, kept in judged(rows).items() if not kept] == [100, 101, 102, 103]
+    rows[80:] = [(100 + k, " ".join(prose(rng, n)), lang) for k, (lang, n) in enumerate(lone)]
+    rows.append((104, "".join(rng.choices("กขคงจฉชซญฐ    ", k=900)), "th"))
+    assert all(judged(rows).values())
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similar_documents(docs, texts, nothing, size, percent):
     sets = {}
