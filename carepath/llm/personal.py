@@ -195,18 +195,34 @@ def _by_length(items: list[tuple]) -> dict[int, list[tuple]]:
 
 
 def example_chains(examples: str = EXAMPLES, copies: int = 20, seed: int = 0) -> list[tuple[list[list[str]], list[int]]]:
-    """Training chains from a table of labelled examples, each filled with random digits ``copies`` times."""
+    """Training chains from a table of labelled examples, each filled with random digits ``copies`` times.
+
+    Every filled example is a chain of its own; every fourth also stands in a
+    longer one, as items do in lists and tables.  Half of these repeat one
+    example, half mix them.
+    """
     rng, chains = np.random.default_rng(seed), []
-    for example in re.split(r"\s*[|\n]\s*", examples.strip()):
-        pattern, kind = example.rsplit("=", 1)
-        for _ in range(copies):
-            text = re.sub("9", lambda _: str(rng.integers(10)), pattern)
-            if len(_digits(text)) >= 12:
-                while luhn(_digits(text)) != (kind == "card"):
-                    text = text[:-1] + str((int(text[-1]) + 1) % 10) if text[-1].isdigit() else text + "0"
-            words = text.split(" ")
-            first = 0 if kind == "none" else 2 * KINDS.index(kind) + 1
-            chains.append((word_features(words), [first] + [first + 1 if first else 0] * (len(words) - 1)))
+    patterns = [example.rsplit("=", 1) for example in re.split(r"\s*[|\n]\s*", examples.strip())]
+
+    def filled(pattern: str, kind: str) -> tuple[list[str], list[int]]:
+        text = re.sub("9", lambda _: str(rng.integers(10)), pattern)
+        if len(_digits(text)) >= 12:
+            while luhn(_digits(text)) != (kind == "card"):
+                text = text[:-1] + str((int(text[-1]) + 1) % 10) if text[-1].isdigit() else text + "0"
+        words = text.split(" ")
+        first = 0 if kind == "none" else 2 * KINDS.index(kind) + 1
+        return words, [first] + [first + 1 if first else 0] * (len(words) - 1)
+
+    for pattern in patterns:
+        for copy in range(copies):
+            items = [filled(*pattern)]
+            chains.append((word_features(items[0][0]), items[0][1]))
+            if copy % 4:
+                continue
+            for _ in range(rng.integers(1, 5)):
+                items.append(filled(*(pattern if copy % 8 else patterns[rng.integers(len(patterns))])))
+            items = [items[k] for k in rng.permutation(len(items))]
+            chains.append((word_features([w for words, _ in items for w in words]), [x for _, labels in items for x in labels]))
     return chains
 
 

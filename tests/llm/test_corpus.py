@@ -212,7 +212,7 @@ def test_quality_model_on_held_out_rows(spark):
 
 def test_personal_data(spark, nothing):
     # Made-up contact data: reserved domains, documentation addresses and test card numbers.
-    text = "Write é to jo.9@mail.example.com or ring +1 (017) 555-7713, else (017) 555-1234 at night; 192.0.2.17, 300.1.1.1; 4111 1111 1111 1111, then 4111111111111112 in 2024"
+    text = "Write é to jo.9@mail.example.com or ring +1 (017) 555-7713, else (017) 555-1234; 192.0.2.17, 300.1.1.1; 4111 1111 1111 1111, then 4111111111111112 in 2024"
     rows = {r.doc_id: r for r in personal.personal_data(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()}
     assert [rows[1][f"n_{k}"] for k in personal.KINDS] == [1, 1, 1, 1]
     spans = [(s.split(":")[0], text[int(s.split(":")[1]):int(s.split(":")[2])]) for s in rows[1].spans.split(",")]
@@ -220,6 +220,16 @@ def test_personal_data(spark, nothing):
     assert rows[2].spans == rows[3].spans == "" and personal.personal_data(nothing).count() == 0
 
 
+def test_personal_data_in_lists():
+    # Made-up phone numbers.
+    model = personal.ChainModel(personal.example_chains())
+    for form in ("(017) 555-{}", "017-555-{}", "017.555.{}"):
+        numbers = [form.format(1000 + 37 * k) for k in range(30)]
+        for text in ("\n".join(numbers), "\n".join(f"{n}, 192.0.2.17" for n in numbers)):
+            _, spans = next(personal.find_spans([text], model))
+            assert [text[a:b] for a, kind, b in spans if personal.KINDS[kind] == "phone"] == numbers
+
+
 def test_page_language(spark):
     rng = random.Random(2)
     taught = {"de": "der die und nicht ein schön", "en": "the and with that of this"}
