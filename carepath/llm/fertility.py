@@ -47,7 +47,7 @@ SCRIPTS = {"cyrillic": "\u0400\u052f", "greek": "\u0370\u03ff", "arabic": "\u060
 #: A band leans on those of similar texts as if they were this many texts of its own.
 LEANING = 20
 
-_SCHEMA = """row_id long, doc_id long, band string, script string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
+_SCHEMA = """row_id long, doc_id long, null_key long, band string, script string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, text_key long, chars_per_token double, byte_share double, token_entropy double"""
 
 
@@ -127,17 +127,22 @@ def _measured(path: str):
                 counts.append(base_counts(raw))
                 measures.append(token_measures(text, path))
             bands = [f"script:{script}" if lang is None else lang for lang, script in zip(batch["lang"].to_pylist(), scripts)]
-            columns = [batch["row_id"], batch["doc_id"], pa.array(bands, pa.string()), pa.array(scripts, pa.string())]
+            columns = [batch["row_id"], batch["doc_id"], batch["null_key"], pa.array(bands, pa.string()), pa.array(scripts, pa.string())]
             columns += [pa.array(c, pa.int64()) for c in zip(*counts)] + [pa.array(c, pa.float64()) for c in zip(*measures)]
             yield pa.record_batch(columns, names=[c.split()[0] for c in _SCHEMA.split(",")])
     return measure
 
 
+def null_key(docs: DataFrame) -> Column:
+    """What tells rows without a ``doc_id`` apart: a hash of all that their verdict depends on; null for other rows."""
+    return F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"], docs["lang"]))
+
+
 def measure_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Base counts and token measures of every whole text, with its ``band``: language, or script where that is null."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"),
-                       "lang", "text")
+                       null_key(docs).alias("null_key"), "lang", "text")
     return rows.mapInArrow(_measured(path), _SCHEMA)
 
 
@@ -218,11 +223,13 @@ def quality_rules(docs: DataFrame, tokenizer_dir: str | None = None, band_width:
 def keep_good_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` without the documents that ``quality_rules`` rejects, all columns kept.
 
-    Rows that share a ``doc_id`` stay if one of them passes.
+    Rows that share a ``doc_id`` stay if one of them passes; each row without
+    one is judged by itself.
     """
-    key = unused_name(docs, "good_id")
-    good = quality_rules(docs, tokenizer_dir).filter("kept").select(F.col("doc_id").alias(key))
-    return docs.join(good, docs["doc_id"] == good[key], "left_semi")
+    key, other = unused_name(docs, "good_id"), unused_name(docs, "good_null_key")
+    measured = materialize_texts(measure_documents(docs, tokenizer_dir), "measures")
+    good = with_verdicts(measured).filter("kept").select(F.col("doc_id").alias(key), F.col("null_key").alias(other))
+    return docs.join(good, docs["doc_id"].eqNullSafe(good[key]) & null_key(docs).eqNullSafe(good[other]), "left_semi")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

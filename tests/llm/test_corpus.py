@@ -151,6 +151,13 @@ def test_lone_documents_are_judged(judged):
     assert all(judged(rows).values())
 
 
+def test_good_documents_without_an_id_stay(spark):
+    rng = random.Random(13)
+    good = [(k if k < 28 else None, " ".join(prose(rng, 70)), "en") for k in range(30)]
+    docs = spark.createDataFrame([*good, (None, junk(rng, 70), "en"), (40, junk(rng, 70), "en")], "doc_id long, text string, lang string")
+    assert Counter(map(tuple, fertility.keep_good_documents(docs).collect())) == Counter(good)
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similar_documents(docs, texts, nothing, size, percent):
     sets = {}
