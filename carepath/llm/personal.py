@@ -113,8 +113,8 @@ def marked_runs(text: str) -> list[list[tuple[int, int]]]:
 
 def word_features(words: list[str]) -> list[list[str]]:
     """Features of each word: its shape, its number of digits, and the shapes beside it."""
-    shapes = [re.sub(r"a+", "a", re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]", "a", w[:64]))) for w in words]
-    counts = [min(20, sum("0" <= c <= "9" for c in w[:64])) for w in words]
+    shapes = [re.sub(r"a+", "a", re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]", "a", w)))[:64] for w in words]
+    counts = [min(20, len(_digits(w))) for w in words]
     sides = ["edge", *shapes, "edge"]
     checked = [12 <= n <= 19 and luhn(_digits(w)) for w, n in zip(words, counts)]
     return [[f"shape {s}", f"digits {n}", f"both {s} {n}", f"before {sides[k]}", f"after {sides[k + 2]}", f"checked {c}"]

@@ -237,6 +237,12 @@ def test_personal_data_in_lists():
             assert [text[a:b] for a, kind, b in spans if personal.KINDS[kind] == "phone"] == numbers
 
 
+def test_personal_data_late_in_a_word():
+    text = "Write to " + "josé" * 20 + "@example.com"
+    _, spans = next(personal.find_spans([text], personal.ChainModel(personal.example_chains())))
+    assert [(personal.KINDS[kind], text[a:b]) for a, kind, b in spans] == [("email", text[9:])]
+
+
 def test_page_language(spark):
     rng = random.Random(2)
     taught = {"de": "der die und nicht ein schön", "en": "the and with that of this"}
