@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,12 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and ``path`` as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared working folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -16,22 +16,29 @@ only then moved into the table, because Spark must not overwrite files it is
 still reading.  A table partitioned by month is rewritten only in the months
 that the batch touches (dynamic partition overwrite): a late batch of one
 month does not rewrite the history.  Unpartitioned tables are rewritten whole.
+
+A job can stop while rows move into the table, when their old files are gone and
+the new ones not yet there.  A note beside the table names the staging folder
+until the move is done, and the next merge first completes a move that it finds
+noted.  So no row is lost, and repeating a move changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepath.functions.dates import month_start
+from carepath.functions.parse import coerce_types, parse_date, parse_id, parse_money, trimmed
 from carepath.operators.versions import latest_by
-from carepath.session import scratch_path
-from carepath.sources.schemas import SCHEMAS
+from carepath.session import file_system, output_root, scratch_path
+from carepath.sources.schemas import MONEY, SCHEMAS
+from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import Tables
 
 Check = tuple[str, Callable[[], Column]]
@@ -46,11 +53,21 @@ class LoadSpec(NamedTuple):
     derived_fields: Sequence[tuple[str, T.DataType]] = ()
     partition_by: str | None = None
     newest: str | None = None
+    #: Columns to read from text before the checks, as ``coerce_types`` takes them.
+    parsed: Mapping[str, tuple[str, Callable[[str], Column]]] = {}
+    #: Fields of the clean table where they are not those of the raw one.
+    clean_fields: Sequence[tuple[str, T.DataType]] = ()
 
 
 class LoadResult(NamedTuple):
+    """The stored clean table, the bad rows of this delivery, and where each delivered row went.
+
+    ``rows`` counts the ``delivered`` rows and, among them, the ``quarantined``,
+    the ``clean`` (one for each key) and the ``repeated`` ones.
+    """
     clean: DataFrame
     quarantine: DataFrame
+    rows: dict[str, int]
 
 
 def split_bad_rows(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
@@ -78,10 +95,8 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     ``_SUCCESS`` marker, and reading an existing folder that holds no data
     files under a declared schema gives an empty table, not an error.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    fs, folder = file_system(spark, path)
+    return fs.exists(folder)
 
 
 def merge_into_table(batch: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
@@ -91,10 +106,12 @@ def merge_into_table(batch: DataFrame, path: str, key: Sequence[str], schema: T.
     ``schema`` is the stored table's schema, partition column included.
     """
     spark = batch.sparkSession
+    finish_publish(spark, path, schema, partition_by)
     batch = batch.select(*schema.fieldNames())
     if _table_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path)
         if partition_by is not None:
+            batch = materialize_stage(batch, "batch")
             touched = batch.select(partition_by).distinct()
             stored = stored.join(touched, stored[partition_by].eqNullSafe(touched[partition_by]), "left_semi")
         merged = _one_per_key(stored.unionByName(batch), key, newest)
@@ -113,16 +130,38 @@ def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
     spark = df.sparkSession
     staging = scratch_path(spark, "merge-staging")
     df.select(*schema.fieldNames()).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    writer = staged.write.mode("overwrite")
+    _publish(spark, staging, path, schema, partition_by)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _publish(spark: SparkSession, staging: str, path: str, schema: T.StructType, partition_by: str | None) -> None:
+    """Move staged rows into the table, with a note beside it as long as that takes."""
+    _note_publish(spark, path, staging)
+    writer = spark.read.schema(schema).parquet(staging).write.mode("overwrite")
     if partition_by is not None:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    _note_publish(spark, path, "")
+
+
+def _note_publish(spark: SparkSession, path: str, staging: str) -> None:
+    fs, note = file_system(spark, f"{path.rstrip('/')}-publishing")
+    out = fs.create(note, True)
+    out.write(bytearray(staging.encode()))
+    out.close()
+
+
+def finish_publish(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None) -> None:
+    """Complete the move of staged rows into the table that a stopped job left unfinished, if there is one."""
+    note = f"{path.rstrip('/')}-publishing"
+    staging = spark.read.text(note, wholetext=True).first() if _table_exists(spark, note) else None
+    if staging is not None and staging.value:
+        _publish(spark, staging.value, path, schema, partition_by)
 
 
 def clean_schema(spec: LoadSpec) -> T.StructType:
-    fields = list(SCHEMAS[spec.table].fields) + [T.StructField(n, d, True) for n, d in spec.derived_fields]
+    own = [T.StructField(n, d, True) for n, d in spec.clean_fields]
+    fields = (own or list(SCHEMAS[spec.table].fields)) + [T.StructField(n, d, True) for n, d in spec.derived_fields]
     return T.StructType(fields)
 
 
@@ -141,15 +180,23 @@ def run_load(raw: DataFrame, spec: LoadSpec, out_dir: str, load_id: str | None =
     """Quarantine, normalise and merge one raw batch into ``out_dir/clean``.
 
     The bad rows of this batch go to ``out_dir/quarantine`` under its
-    ``load_id``; they keep every raw column plus ``reason``.
+    ``load_id``; they keep every raw column plus ``reason``.  Rows are counted
+    while they are written.
     """
-    good, bad = split_bad_rows(raw, spec.checks)
+    delivered, quarantined, good_rows, clean_rows = (Observation() for _ in range(4))
+    n = F.count(F.lit(1)).alias("n")
+    typed = coerce_types(raw, spec.parsed) if spec.parsed else raw
+    _, bad = split_bad_rows(typed.observe(delivered, n), spec.checks)
+    raw_columns = [c for c in SCHEMAS[spec.table].fieldNames() if c in raw.columns]
+    bad = store_bad_rows(bad.select(*raw_columns, "reason").observe(quarantined, n), f"{out_dir.rstrip('/')}/quarantine", load_id)
+    good, _ = split_bad_rows(typed, spec.checks)
     if spec.derive is not None:
         good = spec.derive(good)
-    bad = store_bad_rows(bad, f"{out_dir.rstrip('/')}/quarantine", load_id)
-    clean = merge_into_table(good, f"{out_dir.rstrip('/')}/clean", spec.key, clean_schema(spec),
-                             spec.partition_by, spec.newest)
-    return LoadResult(clean, bad)
+    schema = clean_schema(spec)
+    one_each = _one_per_key(good.select(*schema.fieldNames()).observe(good_rows, n), spec.key, spec.newest).observe(clean_rows, n)
+    clean = merge_into_table(one_each, f"{out_dir.rstrip('/')}/clean", spec.key, schema, spec.partition_by, spec.newest)
+    rows = {"delivered": delivered.get["n"], "clean": clean_rows.get["n"], "quarantined": quarantined.get["n"]}
+    return LoadResult(clean, bad, rows | {"repeated": good_rows.get["n"] - rows["clean"]})
 
 
 def _is_null(name: str) -> Callable[[], Column]:
@@ -210,19 +257,71 @@ ENCOUNTER_UPSERT = LoadSpec(table="encounter", key=["encounter_id"],
                             checks=[("encounter_id is null", _is_null("encounter_id"))], newest="updated_at")
 
 
+def _payment_columns(df: DataFrame) -> DataFrame:
+    return df.select("row_id", "transaction_id", trimmed("payer_name").alias("payer_name"), F.col("day").alias("paid_date"),
+                     F.col("money").alias("paid_amount"), month_start("day").alias("paid_month"))
+
+
+def _unread(reason: str) -> Callable[[], Column]:
+    return lambda: F.array_contains("unread", reason)
+
+
+# Payments arrive as text: the row id is their only typed column.
+PAYMENT_LOAD = LoadSpec(
+    table="payment_extract", key=["row_id"],
+    parsed={"transaction_id": ("transaction_ref", parse_id), "day": ("paid_date", parse_date), "money": ("paid_amount", parse_money)},
+    checks=[(reason, _unread(reason)) for name in ("transaction_ref", "paid_date", "paid_amount")
+            for reason in (f"{name} is missing", f"{name} is unreadable")],
+    derive=_payment_columns,
+    clean_fields=[("row_id", T.LongType()), ("transaction_id", T.LongType()), ("payer_name", T.StringType()), ("paid_date", T.DateType()),
+                  ("paid_amount", MONEY), ("paid_month", T.DateType())],
+    partition_by="paid_month")
+
+
+def _load_charged(raw: DataFrame, t: Tables, transaction: Column, spec: LoadSpec, out_dir: str, load_id: str | None) -> LoadResult:
+    """A load whose rows must each name a charge: those whose ``transaction`` matches none go to quarantine too."""
+    charges = t.charge.select(F.col("transaction_id").alias("_charge")).distinct()
+    orphan = F.col("_transaction").isNotNull() & F.col("_charge").isNull()
+    matched = raw.withColumn("_transaction", transaction).join(charges, F.col("_transaction") == F.col("_charge"), "left")
+    return run_load(matched, spec._replace(checks=[*spec.checks, ("transaction matches no charge", lambda: orphan)]), out_dir, load_id)
+
+
 def load_ledger(t: Tables, out_dir: str, load_id: str | None = None) -> LoadResult:
     """Ledger load: malformed lines and lines whose transaction matches no charge go to quarantine."""
-    charges = t.charge.select("transaction_id").distinct().withColumn("_has_charge", F.lit(True))
-    raw = t.ledger_line.join(charges, "transaction_id", "left").select(*t.ledger_line.columns, "_has_charge")
-    orphan = F.col("transaction_id").isNotNull() & F.col("_has_charge").isNull()
-    spec = LEDGER_LOAD._replace(checks=[*LEDGER_LOAD.checks,
-                                        ("transaction matches no charge", lambda: orphan)])
-    good, bad = split_bad_rows(raw, spec.checks)
-    good, bad = good.drop("_has_charge"), bad.drop("_has_charge")
-    bad = store_bad_rows(bad, f"{out_dir.rstrip('/')}/quarantine", load_id)
-    clean = merge_into_table(spec.derive(good), f"{out_dir.rstrip('/')}/clean", spec.key, clean_schema(spec),
-                             spec.partition_by)
-    return LoadResult(clean, bad)
+    return _load_charged(t.ledger_line, t, F.col("transaction_id"), LEDGER_LOAD, out_dir, load_id)
+
+
+def load_payments(t: Tables, out_dir: str, load_id: str | None = None) -> LoadResult:
+    """Payment load: references, days and amounts become typed values.
+
+    Rows in which one of them is missing or unreadable, or whose reference
+    matches no charge, go to quarantine as delivered.
+    """
+    return _load_charged(t.payment_extract, t, parse_id("transaction_ref"), PAYMENT_LOAD, out_dir, load_id)
+
+
+def _table_load(spec: LoadSpec) -> Callable[[Tables, str, str | None], LoadResult]:
+    return lambda t, out_dir, load_id=None: run_load(t.get(spec.table), spec, out_dir, load_id)
+
+
+NIGHTLY_LOADS: dict[str, Callable[[Tables, str, str | None], LoadResult]] = {
+    "charge_load": _table_load(CHARGE_LOAD), "ledger_load": load_ledger, "lab_load": _table_load(LAB_LOAD),
+    "flowsheet_load": _table_load(FLOWSHEET_LOAD), "patient_load": _table_load(PATIENT_LOAD), "payment_extract_load": load_payments,
+}
+
+
+def extract_load_run(t: Tables, out_dir: str, load_id: str | None = None) -> DataFrame:
+    """Load every raw extract into ``out_dir/<load name>`` and account for each delivered row.
+
+    One row per load: ``delivered_rows = clean_rows + quarantined_rows + repeated_rows``.
+    A delivery loaded again under its ``load_id`` replaces its own bad rows and leaves the clean tables as they are.
+    """
+    columns = ["delivered", "clean", "quarantined", "repeated"]
+    counts = []
+    for name, load in NIGHTLY_LOADS.items():
+        rows = load(t, f"{out_dir.rstrip('/')}/{name}", load_id).rows
+        counts.append((name, *[rows[c] for c in columns]))
+    return t.spark.createDataFrame(counts, "load_name string, " + ", ".join(f"{c}_rows long" for c in columns))
 
 
 def upsert_encounters(batch: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
@@ -254,6 +353,15 @@ def run_ledger_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_ledger(Tables(spark, tables_dir), scratch_path(spark, "ledger-load")).clean
 
 
+def run_payment_extract_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_payments(Tables(spark, tables_dir), scratch_path(spark, "payment-load")).clean
+
+
+def run_extract_load_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all extracts of ``tables_dir`` into the job's output folder, as one delivery."""
+    return extract_load_run(Tables(spark, tables_dir), f"{output_root(spark)}/extracts-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir).hex[:12]}", "nightly")
+
+
 def run_encounter_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the encounter extract in two batches (older half of versions first) to a new table."""
     t = Tables(spark, tables_dir)
@@ -302,3 +410,25 @@ SELECT DISTINCT * FROM encounter
 WHERE encounter_id IS NOT NULL
 QUALIFY rank() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) = 1
 """
+
+PAYMENT_EXTRACT_LOAD_SQL = r"""
+WITH raw AS (
+  SELECT DISTINCT row_id, trim(transaction_ref) AS ref, nullif(trim(payer_name), '') AS payer_name, trim(paid_date) AS day,
+         replace(trim(paid_amount), ',', '') AS money
+  FROM payment_extract
+),
+typed AS (
+  SELECT row_id, CASE WHEN regexp_full_match(ref, '[0-9]+') THEN try_cast(ref AS BIGINT) END AS transaction_id, payer_name,
+         try_cast(CASE WHEN regexp_full_match(day, '[0-9]{4}[-][0-9]{1,2}[-][0-9]{1,2}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}')
+                         THEN replace(day, '/', '-')
+                       WHEN regexp_full_match(day, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                         THEN split_part(day, '/', 3) || '-' || split_part(day, '/', 1) || '-' || split_part(day, '/', 2) END
+                  AS DATE) AS paid_date,
+         CASE WHEN regexp_full_match(money, '-?[$]?[0-9]+([.][0-9]{1,2})?') THEN try_cast(replace(money, '$', '') AS DECIMAL(18, 2))
+              WHEN regexp_full_match(money, '[(][$]?[0-9]+([.][0-9]{1,2})?[)]')
+                THEN -try_cast(regexp_replace(money, '[()$]', '', 'g') AS DECIMAL(18, 2)) END AS paid_amount
+  FROM raw
+)
+SELECT *, date_trunc('month', paid_date)::DATE AS paid_month FROM typed
+WHERE paid_date IS NOT NULL AND paid_amount IS NOT NULL AND transaction_id IN (SELECT transaction_id FROM charge)
+"""

@@ -81,6 +81,16 @@ OB_RECORD = _schema(
     ("hospital", S), ("outcome", S), ("fetus_sex", S), ("fetus_weight", S),
     ("labor_induction", S), ("recorded_date", D))
 
+SCHEDULE_SLOT = _schema(
+    ("slot_id", L), ("provider_id", S), ("department_id", L), ("config_id", L), ("slot_time", TS),
+    ("opened_at", TS), ("taken_at", TS))
+
+MISSED_APPOINTMENT = _schema(
+    ("encounter_id", L), ("recorded_at", TS), ("reason_code", I), ("reason", S), ("ended_by", S))
+
+PAYMENT_EXTRACT = _schema(
+    ("row_id", L), ("transaction_ref", S), ("payer_name", S), ("paid_date", S), ("paid_amount", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "department": DEPARTMENT,
     "provider": PROVIDER,
@@ -94,4 +104,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "access_snapshot": ACCESS_SNAPSHOT,
     "income_history": INCOME_HISTORY,
     "ob_record": OB_RECORD,
+    "schedule_slot": SCHEDULE_SLOT,
+    "missed_appointment": MISSED_APPOINTMENT,
+    "payment_extract": PAYMENT_EXTRACT,
 }

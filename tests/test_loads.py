@@ -8,7 +8,7 @@ from carepath.sources import loads
 from carepath.sources.tables import Tables
 from tests.oracle import assert_same, spark_rows
 
-CASES = ["charge_load", "lab_load", "flowsheet_load", "patient_load", "ledger_load", "encounter_upsert"]
+CASES = ["charge_load", "lab_load", "flowsheet_load", "patient_load", "ledger_load", "encounter_upsert", "payment_extract_load"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -88,3 +88,63 @@ def test_each_load_keeps_its_own_bad_rows(spark, scratch):
         loads.upsert_encounters(batch(provider), path, load_id)
     kept = spark.read.parquet(f"{path}-quarantine").select("load_id", "provider_id").collect()
     assert sorted(map(tuple, kept)) == [("monday", "P1"), ("tuesday", "P3")]
+
+
+def test_payments_in_quarantine_stay_as_delivered(spark, odd_dir, scratch):
+    t = Tables(spark, odd_dir)
+    first = loads.load_payments(t, scratch, "monday")
+    bad = first.quarantine
+    assert bad.columns == [*t.payment_extract.columns, "reason"]
+    assert bad.exceptAll(bad.join(t.payment_extract.select("row_id"), "row_id", "left_semi").select(*bad.columns)).count() == 0
+    reasons = {r.reason for r in bad.select(F.explode(F.split("reason", "; ")).alias("reason")).distinct().collect()}
+    assert {"paid_date is missing", "paid_amount is unreadable", "transaction_ref is missing", "transaction matches no charge"} <= reasons
+    before = spark_rows(first.clean)
+    assert spark_rows(loads.load_payments(t, scratch, "monday").clean) == before
+
+
+def test_every_delivered_row_is_accounted_for(spark, odd_dir, scratch, monkeypatch):
+    t = Tables(spark, odd_dir)
+    rows = loads.extract_load_run(t, scratch, "monday").collect()
+    assert [r.load_name for r in rows] == list(loads.NIGHTLY_LOADS)
+    for r in rows:
+        table = {"charge": "charge", "ledger": "ledger_line", "lab": "lab_result", "flowsheet": "flowsheet_value", "patient": "patient",
+                 "payment": "payment_extract"}[r.load_name.split("_")[0]]
+        assert r.delivered_rows == t.get(table).count() == r.clean_rows + r.quarantined_rows + r.repeated_rows
+        assert r.clean_rows == spark.read.parquet(f"{scratch}/{r.load_name}/clean").count()
+        assert r.quarantined_rows == spark.read.parquet(f"{scratch}/{r.load_name}/quarantine").count()
+    again = ["patient_load", "payment_extract_load"]
+    monkeypatch.setattr(loads, "NIGHTLY_LOADS", {name: loads.NIGHTLY_LOADS[name] for name in again})
+    assert loads.extract_load_run(t, scratch, "monday").collect() == [r for r in rows if r.load_name in again]
+    # An empty delivery changes nothing and has nothing to count.
+    nothing = Tables(spark, odd_dir).with_table("patient", t.patient.limit(0))
+    assert loads.NIGHTLY_LOADS["patient_load"](nothing, f"{scratch}/patient_load").rows == dict.fromkeys(["delivered", "clean", "quarantined", "repeated"], 0)
+
+
+@pytest.mark.parametrize("partition_by", [None, "record_month"])
+def test_a_move_that_was_stopped_is_completed(spark, scratch, monkeypatch, partition_by):
+    """The job stops when the old files are gone and the new ones not yet there."""
+    path, schema = f"{scratch}/clean", loads.clean_schema(loads.FLOWSHEET_LOAD)
+    fields = schema.fieldNames()
+
+    def batch(keys):
+        values = {"record_month": dt.date(2024, 1, 1), "line": 1}
+        return spark.createDataFrame([tuple(str(k) if f == "record_id" else values.get(f) for f in fields) for k in keys], schema)
+
+    def merge(keys):
+        return loads.merge_into_table(batch(keys), path, ["record_id", "line"], schema, partition_by)
+
+    merge([1, 2])
+    note = loads._note_publish
+
+    def stop(spark, path, staging):
+        if not staging:
+            batch([]).write.mode("overwrite").parquet(path)
+            raise KeyboardInterrupt
+        note(spark, path, staging)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "_note_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge([3])
+    assert spark.read.schema(schema).parquet(path).count() == 0
+    assert sorted(r.record_id for r in merge([4]).collect()) == ["1", "2", "3", "4"]
