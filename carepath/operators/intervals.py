@@ -10,6 +10,8 @@ These operators turn each range condition into an equi-join:
   per index row is bounded by the events of one entity in two buckets, not by
   all the entity's events, so a patient with a huge history does not produce
   every pair of visits.
+* ``join_as_of`` gives each row the entry of a dated history that was valid on
+  its day.  It looks each key and day up once, however many rows share them.
 * ``join_periods`` puts a row in every closed calendar period that contains
   its day by expanding the (small, parameter-sized) calendar to one row per
   day and joining on the day.
@@ -20,7 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +56,26 @@ def join_within_days(index: DataFrame, events: DataFrame, key: str, index_date:
     return idx.join(ev, cond, "inner").select(*out_cols)
 
 
+def join_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, since: str, columns: Sequence[str]) -> DataFrame:
+    """``rows`` with the ``columns`` of the latest ``history`` entry of their ``key`` from ``since`` on or before ``day``.
+
+    Rows without such an entry get NULLs.  Of entries that start on one day, the
+    greatest counts, compared by ``columns`` from left to right.  The days asked
+    for and the days on which an entry starts are sorted together per key, so a
+    key never has more rows in that sort than the calendar has days.
+    """
+    entries = (history.groupBy(F.col(key).alias("_key"), F.col(since).alias("_day"))
+               .agg(F.max(F.struct(*columns)).alias("_entry")))
+    asked = rows.select(F.col(key).alias("_key"), F.col(day).alias("_day")).distinct().filter("_key IS NOT NULL AND _day IS NOT NULL")
+    # The frame reaches to the end of the current day, so an entry of the same day counts.
+    so_far = Window.partitionBy("_key").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    valid = (entries.unionByName(asked, allowMissingColumns=True)
+             .withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far))
+             .groupBy("_key", "_day").agg(F.first("_entry").alias("_entry")))
+    return (rows.join(valid, (F.col(key) == F.col("_key")) & (F.col(day) == F.col("_day")), "left")
+            .select(*rows.columns, *[F.col("_entry")[c].alias(c) for c in columns]))
+
+
 def period_table(spark: SparkSession, periods: Sequence[tuple[str, _dt.date, _dt.date]]) -> DataFrame:
     """A typed table of labelled closed date ranges (label, start_date, end_date)."""
     schema = T.StructType([T.StructField("period_label", T.StringType(), False),

@@ -1,9 +1,11 @@
 """Appointment access: the "third next available" wait of providers.
 
-The wait is read from availability-search snapshots, never computed from a
-slot search.  ``provider_access_wait`` is yesterday's established versus
-new-patient view; ``access_wait_daily_history`` and ``access_wait_quantiles``
-are the time series and the dashboard percentiles over the whole history.
+``provider_access_wait`` is yesterday's established versus new-patient view of
+the waits that the scheduler recorded in availability searches;
+``access_wait_daily_history``, ``access_wait_quantiles`` and
+``access_wait_trend`` are their time series, dashboard percentiles and weekly
+changes.  ``third_next_available`` computes the wait itself from the slots that
+were open at the end of each day.
 """
 
 from __future__ import annotations
@@ -11,17 +13,22 @@ from __future__ import annotations
 import datetime as _dt
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.dates import month_start, on_day
 from carepath.functions.text import text_contains, text_eq, text_in
+from carepath.operators.versions import distinct_by_key
 from carepath.sources.tables import Tables
 
 ESTABLISHED_CONFIG = 4400201
 NEW_PATIENT_CONFIG = 4400203
 # Provider types whose access is reported.
 MEDICAL_PROVIDER_TYPES = ["Physician", "Nurse Practitioner", "Physician Assistant"]
+# Days for which the wait is computed from slots.
+SLOT_DAYS_START, SLOT_DAYS_END = _dt.date(2024, 10, 1), _dt.date(2024, 12, 31)
+# Parts of one provider's day in which the earliest slot times are found.
+SLOT_PARTS = 8
 # Department-name fragments left out of the access report.
 EXCLUDED_DEPARTMENT_FRAGMENTS = ["Behavioral", "MidWifery", "OB/GYN", "Lactation"]
 
@@ -108,6 +115,56 @@ def access_wait_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
                       F.col("_p")[1].cast("int").alias("p90"))
 
 
+def earliest_times(counts: Column, n: int = 3) -> Column:
+    """The first ``n`` times of an array of (time, number of slots) structs, a time repeated for each of its slots."""
+    repeated = F.flatten(F.transform(counts, lambda c: F.array_repeat(c["slot_time"], F.least(c["n"], F.lit(n)).cast("int"))))
+    return F.slice(F.array_sort(repeated), 1, n)
+
+
+def third_next_available(t: Tables, start: _dt.date = SLOT_DAYS_START, end: _dt.date = SLOT_DAYS_END) -> DataFrame:
+    """The wait for the third-next open slot per provider, department, configuration and day.
+
+    A slot is open at the end of each day from its release to the day before it
+    is taken or takes place.  ``recorded_days_wait`` is what the scheduler
+    recorded on that day.
+
+    Plan notes.  A slot counts on every day it is open, so the rows per day are
+    first counted by slot time, which combines before the shuffle.  What a group
+    then keeps are its three earliest times only: times go to parts by their
+    hash, each part keeps its three earliest, and those are ranked together.  No
+    task ever holds all slots of a provider.
+    """
+    key = ["provider_id", "department_id", "config_id", "search_day"]
+    first = F.greatest(F.to_date("opened_at"), F.lit(start))
+    last = F.least(F.date_sub(F.to_date("slot_time"), 1), F.coalesce(F.date_sub(F.to_date("taken_at"), 1), F.lit(end)), F.lit(end))
+    open_days = (distinct_by_key(t.schedule_slot, "slot_id").filter(first <= last)
+                 .select(*key[:3], "slot_time", F.explode(F.sequence(first, last)).alias("search_day")))
+    by_time = open_days.groupBy(*key, "slot_time").agg(F.count(F.lit(1)).alias("n"))
+    part = F.pmod(F.xxhash64("slot_time"), F.lit(SLOT_PARTS)).alias("part")
+    nth = F.row_number().over(Window.partitionBy(*key, "part").orderBy("slot_time"))
+    parts = by_time.select("*", part).withColumn("nth", nth).groupBy(*key, "part").agg(
+        F.sum("n").alias("open_slots"),
+        F.collect_list(F.when(F.col("nth") <= 3, F.struct("slot_time", "n"))).alias("earliest"))
+    waits = parts.groupBy(*key).agg(F.sum("open_slots").alias("open_slots"), F.flatten(F.collect_list("earliest")).alias("earliest"))
+    third = F.get(earliest_times(F.col("earliest")), F.lit(2))
+    recorded = access_wait_daily_history(t).select(*key, F.col("days_wait").alias("recorded_days_wait"))
+    return (waits.withColumn("third_slot_time", third).join(recorded, key, "left")
+            .select(*key, "open_slots", "third_slot_time", F.date_diff(F.to_date("third_slot_time"), "search_day").alias("days_wait"),
+                    "recorded_days_wait"))
+
+
+def access_wait_trend(t: Tables) -> DataFrame:
+    """Mean wait per department, configuration and week from Monday, with its change since the week before."""
+    key = ["department_id", "config_id"]
+    weekly = (access_wait_daily_history(t).filter(F.col("days_wait").isNotNull())
+              .groupBy(*key, F.to_date(F.date_trunc("week", "search_day")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("provider_days"), F.avg("days_wait").alias("avg_days_wait")))
+    # A look back by value, not by row: a week without searches leaves the next one without a comparison.
+    previous = F.max("avg_days_wait").over(Window.partitionBy(*key).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7))
+    return (weekly.withColumn("previous_avg_days_wait", previous)
+            .withColumn("change", F.col("avg_days_wait") - F.col("previous_avg_days_wait")))
+
+
 def latest_snapshot_run_date(t: Tables) -> _dt.date | None:
     """The run date whose "yesterday" is the newest snapshot day (default ``as_of`` of the runner)."""
     last = t.access_snapshot.agg(F.max(F.to_date("search_time"))).first()[0]
@@ -127,6 +184,14 @@ def run_access_wait_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return access_wait_quantiles(Tables(spark, tables_dir))
 
 
+def run_third_next_available(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return third_next_available(Tables(spark, tables_dir))
+
+
+def run_access_wait_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return access_wait_trend(Tables(spark, tables_dir))
+
+
 # The report day of the SQL below; tests replace it to check other days.
 LATEST_SNAPSHOT_DAY_SQL = "(SELECT max(search_time::DATE) FROM access_snapshot)"
 
@@ -170,3 +235,24 @@ SELECT provider_id, department_id, config_id, search_day, last_t AS last_search_
        min(days_wait) FILTER (WHERE search_time = last_t) AS days_wait, max(searches) AS searches
 FROM g GROUP BY provider_id, department_id, config_id, search_day, last_t
 """
+
+THIRD_NEXT_AVAILABLE_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM schedule_slot),
+d AS (SELECT unnest(generate_series(DATE '2024-10-01', DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS search_day),
+o AS (
+  SELECT provider_id, department_id, config_id, search_day, count(*) AS open_slots, list_sort(list(slot_time))[3] AS third_slot_time
+  FROM s JOIN d ON opened_at::DATE <= search_day AND (taken_at IS NULL OR taken_at::DATE > search_day) AND slot_time::DATE > search_day
+  GROUP BY ALL
+)
+SELECT o.*, (third_slot_time::DATE - search_day)::INTEGER AS days_wait, h.days_wait AS recorded_days_wait
+FROM o LEFT JOIN ({ACCESS_WAIT_DAILY_HISTORY_SQL}) h USING (provider_id, department_id, config_id, search_day)
+"""
+
+ACCESS_WAIT_TREND_SQL = f"""
+WITH w AS (
+  SELECT department_id, config_id, date_trunc('week', search_day)::DATE AS week_start, count(*) AS provider_days, avg(days_wait) AS avg_days_wait
+  FROM ({ACCESS_WAIT_DAILY_HISTORY_SQL}) WHERE days_wait IS NOT NULL GROUP BY ALL
+)
+SELECT w.*, p.avg_days_wait AS previous_avg_days_wait, w.avg_days_wait - p.avg_days_wait AS change
+FROM w LEFT JOIN w p ON p.department_id = w.department_id AND p.config_id = w.config_id AND p.week_start = w.week_start - 7
+"""

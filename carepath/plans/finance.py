@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from carepath.functions.text import any_equals, flag_is_yes, norm
 from carepath.operators.metrics import level_metrics
 from carepath.operators.versions import current_encounters, distinct_by_key
+from carepath.session import scratch_path
+from carepath.sources.sinks import materialize_stage
 from carepath.sources.tables import Tables
 
 BILLABLE_COLUMNS = [
@@ -47,6 +49,8 @@ LEVELS = [
 # Output order of the six target columns.
 TARGET_COLUMNS = ["facility_id", "service_area_id", "location_id", "department_id",
                   "serv_provider_id", "user_id"]
+METRIC_SCHEMA = ("level_id int, target_0 long, target_1 long, target_2 long, target_3 long, target_4 string, target_5 string, "
+                 "interval_date date, metric int, value long")
 
 
 def billable_charges(t: Tables, service_area_id: int = 10, report_group: str = "100001",
@@ -109,8 +113,12 @@ def write_metric_rows(metrics: DataFrame, path: str, start: _dt.date, end: _dt.d
     too.  Read the table with ``read_metric_rows``, which leaves the markers out.
     """
     dates = metrics.sparkSession.sql("SELECT explode(sequence(:start, :end)) AS interval_date", {"start": start, "end": end})
-    (metrics.filter(F.col("interval_date").between(F.lit(start), F.lit(end)))
-     .unionByName(dates, allowMissingColumns=True)
+    replace_metric_dates(metrics.filter(F.col("interval_date").between(F.lit(start), F.lit(end))), dates, path)
+
+
+def replace_metric_dates(metrics: DataFrame, dates: DataFrame, path: str) -> None:
+    """Replace the stored rows of each of ``dates`` (one column, ``interval_date``) by ``metrics``, which has rows of these dates only."""
+    (metrics.unionByName(dates, allowMissingColumns=True)
      .repartition("interval_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -119,8 +127,37 @@ def write_metric_rows(metrics: DataFrame, path: str, start: _dt.date, end: _dt.d
 
 
 def read_metric_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The metric rows stored by ``write_metric_rows``."""
-    return spark.read.parquet(path).filter(F.col("level_id").isNotNull())
+    """The metric rows stored at ``path``, in the columns of ``financial_encounter_summary``."""
+    columns = [field.split()[0] for field in METRIC_SCHEMA.split(", ")]
+    return spark.read.schema(METRIC_SCHEMA).parquet(path).filter(F.col("level_id").isNotNull()).select(*columns)
+
+
+def touched_dates(charge: DataFrame, after: _dt.date, until: _dt.date | None = None) -> DataFrame:
+    """Service dates of the charges posted or voided after one day and, if given, until another: ``interval_date``."""
+    def arrived(day):
+        return (day > F.lit(after)) & (F.lit(True) if until is None else day <= F.lit(until))
+    return (charge.filter(arrived(F.to_date("posted_at")) | arrived(F.col("void_date")))
+            .select(F.col("service_date").alias("interval_date")).distinct())
+
+
+def write_metric_table(metrics: DataFrame, path: str) -> None:
+    """Store the metric rows of all dates as a new table at ``path``, partitioned by ``interval_date``."""
+    metrics.repartition("interval_date").write.mode("overwrite").partitionBy("interval_date").parquet(path)
+
+
+def store_metric(t: Tables, path: str, after: _dt.date | None = None, **billable_options) -> None:
+    """Store the billable-encounter metric at ``path``, partitioned by ``interval_date``.
+
+    With ``after``, the day of the last run, only the dates that charges posted
+    or voided since then touch are computed and replaced.
+    """
+    if after is None:
+        write_metric_table(financial_encounter_summary(billable_charges(t, dedupe=False, **billable_options)), path)
+        return
+    dates = touched_dates(t.charge, after)
+    charges = t.charge.join(dates, F.col("service_date") == F.col("interval_date"), "left_semi")
+    metrics = financial_encounter_summary(billable_charges(t.with_table("charge", charges), dedupe=False, **billable_options))
+    replace_metric_dates(metrics, dates, path)
 
 
 def approx_daily_billable_encounters(billable: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -204,7 +241,10 @@ def run_billable_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_financial_encounter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return financial_encounter_summary(billable_charges(Tables(spark, tables_dir), dedupe=False))
+    """Store the metric of all dates in a new table and return its rows."""
+    metrics = materialize_stage(financial_encounter_summary(billable_charges(Tables(spark, tables_dir), dedupe=False)), "metric")
+    write_metric_table(metrics, scratch_path(spark, "billable-encounter-metric"))
+    return metrics
 
 
 def run_financial_encounter_detail(spark: SparkSession, tables_dir: str) -> DataFrame:

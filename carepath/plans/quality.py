@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from carepath.functions.text import clean_code, flag_is_yes, text_eq, text_in
 from carepath.operators.intervals import join_within_days
 from carepath.operators.versions import current_encounters
 from carepath.session import output_root
-from carepath.sources.sinks import export_results, materialize_stage
+from carepath.sources.sinks import Stages, export_results
 from carepath.sources.tables import Tables
 
 # Limited and comprehensive oral evaluation codes that open a cohort episode.
@@ -83,21 +84,32 @@ def assessment_by_provider_month(cohort: DataFrame, t: Tables) -> DataFrame:
 
 
 def assessment_patient_counts(cohort: DataFrame, t: Tables) -> DataFrame:
-    """One row: cohort patients, cohort encounters, and cohort patients assessed on any encounter."""
+    """One row: cohort patients, cohort encounters, and cohort patients assessed on any encounter.
+
+    The cohort is first reduced to one row per patient, so that a patient with
+    very many encounters does not weigh on the join.
+    """
     assessed_patients = (assessed_encounters(t).filter(F.col("patient_id").isNotNull())
                          .select("patient_id").distinct().withColumn("_assessed", F.lit(True)))
-    return (cohort.join(assessed_patients, "patient_id", "left")
-            .agg(F.count_distinct("patient_id").alias("cohort_patients"),
-                 F.count_distinct("encounter_id").alias("cohort_encounters"),
-                 F.count_distinct(F.when(F.col("_assessed"), F.col("patient_id"))).alias("assessed_patients")))
+    patients = cohort.groupBy("patient_id").agg(F.count_distinct("encounter_id").alias("_encounters"))
+    return (patients.join(assessed_patients, "patient_id", "left")
+            .agg(F.count("patient_id").alias("cohort_patients"),
+                 F.coalesce(F.sum("_encounters"), F.lit(0)).alias("cohort_encounters"),
+                 F.count("_assessed").alias("assessed_patients")))
+
 
+def assessment_report_run(t: Tables, out_dir: str | None = None, stages: Stages | None = None, index_codes: Sequence[str] = INDEX_CODES,
+                          prefix: str = FOLLOWUP_PREFIX, lo: int = 1, hi: int = 30) -> DataFrame:
+    """Write both pain-assessment reports from one cohort stage; returns (output, row_count).
 
-def assessment_report_run(t: Tables, out_dir: str | None = None) -> DataFrame:
-    """Build the cohort stage once and write both pain-assessment reports; returns (output, row_count)."""
-    cohort = materialize_stage(followup_cohort(t), "followup-cohort")
-    results = {"cohort": cohort, "by_provider_month": assessment_by_provider_month(cohort, t),
-               "patient_counts": assessment_patient_counts(cohort, t)}
-    return export_results(t.spark, results, out_dir or f"{output_root(t.spark)}/pain_assessment")
+    A larger job passes its own ``stages``: runs for the same tables and
+    parameters then share the cohort.  Otherwise it is removed after the run.
+    """
+    with nullcontext(stages) if stages else Stages(t.spark) as shared:
+        cohort = shared.get("followup-cohort", lambda: followup_cohort(t, index_codes, prefix, lo, hi),
+                            t.tables_dir, tuple(index_codes), prefix, lo, hi)
+        results = {"provider_month": assessment_by_provider_month(cohort, t), "patient_counts": assessment_patient_counts(cohort, t)}
+        return export_results(t.spark, results, out_dir or f"{output_root(t.spark)}/pain_assessment")
 
 
 def _in_list(column: str, ids: Sequence | None):
@@ -175,6 +187,10 @@ def run_assessment_patient_counts(spark: SparkSession, tables_dir: str) -> DataF
     return assessment_patient_counts(followup_cohort(t), t)
 
 
+def run_assessment_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assessment_report_run(Tables(spark, tables_dir))
+
+
 def run_measure_capture_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measure_capture_audit(Tables(spark, tables_dir))
 

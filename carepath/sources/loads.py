@@ -137,10 +137,13 @@ def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
 def _publish(spark: SparkSession, staging: str, path: str, schema: T.StructType, partition_by: str | None) -> None:
     """Move staged rows into the table, with a note beside it as long as that takes."""
     _note_publish(spark, path, staging)
-    writer = spark.read.schema(schema).parquet(staging).write.mode("overwrite")
-    if partition_by is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+    staged = spark.read.schema(schema).parquet(staging)
+    if partition_by is None:
+        staged.write.mode("overwrite").parquet(path)
+    else:
+        # Rebalanced rows give each partition few files, and a large partition several tasks.
+        (staged.hint("rebalance", F.col(partition_by)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
     _note_publish(spark, path, "")
 
 

@@ -89,3 +89,23 @@ def test_active_sessions_drop_deleted_and_sort_newest_first(spark):
               "modify_timestamp timestamp_ntz, modify_user string, delete_ind string")
     got = [r.provider_number for r in directory.active_clinic_sessions(spark.createDataFrame(rows, schema)).collect()]
     assert got == ["4", "3", "2"]
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_computed_waits_match_sql(spark, sf_dir, odd_dir, duck, duck_odd, folder):
+    d, con = (sf_dir, duck) if folder == "sf" else (odd_dir, duck_odd)
+    assert_same(access.run_third_next_available(spark, d), con, access.THIRD_NEXT_AVAILABLE_SQL)
+    assert_same(access.run_access_wait_trend(spark, d), con, access.ACCESS_WAIT_TREND_SQL)
+
+
+def test_slots_open_and_close_over_time(spark, odd_dir):
+    def at(day, hour=9):
+        return dt.datetime(2024, 10, day, hour)
+    # Made-up slots: two at one time, one taken on the 3rd and released anew on the 4th, one released late.
+    slots = [(1, at(8), at(1), None), (2, at(8), at(1), None), (3, at(9), at(1), at(3)), (4, at(9), at(4), None), (5, at(5), at(4, 23), None)]
+    rows = [(k, "P", 1, 7, *times) for k, *times in slots]
+    table = spark.createDataFrame([*rows, rows[0]], "slot_id long, provider_id string, department_id long, config_id long, "
+                                                    "slot_time timestamp_ntz, opened_at timestamp_ntz, taken_at timestamp_ntz")
+    t = Tables(spark, odd_dir).with_table("schedule_slot", table)
+    got = {r.search_day.day: (r.open_slots, r.days_wait) for r in access.third_next_available(t).collect()}
+    assert got == {1: (3, 8), 2: (3, 7), 3: (2, None), 4: (4, 4), 5: (3, 4), 6: (3, 3), 7: (3, 2), 8: (1, None)}

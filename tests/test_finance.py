@@ -9,15 +9,19 @@ def test_billable_charges_matches_sql(spark, sf_dir, duck):
     assert_same(finance.run_billable_charges(spark, sf_dir), duck, finance.BILLABLE_CHARGES_SQL)
 
 
+def summary(spark, folder):
+    return finance.financial_encounter_summary(finance.billable_charges(Tables(spark, folder)))
+
+
 def test_summary_matches_sql(spark, sf_dir, duck):
-    df = finance.run_financial_encounter_summary(spark, sf_dir)
+    df = summary(spark, sf_dir)
     assert_same(df, duck, finance.FINANCIAL_ENCOUNTER_SUMMARY_SQL)
     levels = {r.level_id for r in df.select("level_id").distinct().collect()}
     assert levels == {31, 47, 55, 59, 61, 62, 58}
 
 
 def test_summary_laws(spark, sf_dir):
-    df = finance.run_financial_encounter_summary(spark, sf_dir)
+    df = summary(spark, sf_dir)
     assert df.filter("value < 1").count() == 0
     dept = df.filter("level_id = 59").selectExpr("target_3 d", "interval_date", "value v59")
     pair = df.filter("level_id = 58").selectExpr("target_3 d", "interval_date", "value v58")
@@ -67,7 +71,7 @@ def test_approx_daily_close_to_exact(spark, sf_dir):
 
 
 def test_metric_rows_rewrite_only_recomputed_dates(spark, sf_dir, scratch):
-    df = finance.run_financial_encounter_summary(spark, sf_dir)
+    df = summary(spark, sf_dir).filter("interval_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-20'")
     path = f"{scratch}/metrics"
     first, last = df.agg(F.min("interval_date"), F.max("interval_date")).first()
     finance.write_metric_rows(df, path, first, last)

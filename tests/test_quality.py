@@ -1,10 +1,12 @@
 import datetime as dt
+import os
 
 import pytest
 
 from carepath.plans import quality
+from carepath.sources.sinks import Stages
 from carepath.sources.tables import Tables
-from tests.oracle import assert_same
+from tests.oracle import assert_same, spark_rows
 
 CASES = ["followup_cohort", "assessment_by_provider_month", "assessment_patient_counts", "measure_capture_audit",
          "education_minutes"]
@@ -46,3 +48,20 @@ def test_audit_filters_narrow_the_rows(spark, sf_dir):
                                              department_ids=[some.department_id])
     assert 0 < narrowed.count() <= everything.count()
     assert {r.department_id for r in narrowed.collect()} == {some.department_id}
+
+
+def test_report_run_shares_its_cohort_and_removes_it(spark, odd_dir, scratch, monkeypatch):
+    t, built = Tables(spark, odd_dir), []
+    cohort = quality.followup_cohort
+    monkeypatch.setattr(quality, "followup_cohort", lambda *args: built.append(args) or cohort(*args))
+    with Stages(spark) as stages:
+        first = quality.assessment_report_run(t, scratch, stages).collect()
+        assert quality.assessment_report_run(t, scratch, stages).collect() == first and len(built) == 1
+        quality.assessment_report_run(t, f"{scratch}/other", stages, hi=10)
+        assert len(built) == 2
+        folders = list(stages._paths.values())
+    assert len(folders) == 2 and not any(os.path.exists(f.removeprefix("file:")) for f in folders)
+    want = {"provider_month": quality.assessment_by_provider_month(cohort(t), t), "patient_counts": quality.assessment_patient_counts(cohort(t), t)}
+    assert {r.output: r.row_count for r in first} == {name: df.count() for name, df in want.items()}
+    for name, df in want.items():
+        assert spark_rows(spark.read.parquet(f"{scratch}/{name}")) == spark_rows(df)
