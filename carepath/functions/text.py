@@ -8,7 +8,8 @@ code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,3 +61,36 @@ def any_equals(cols: Iterable[Column | str], marker: str) -> Column:
 def clean_code(c: Column | str) -> Column:
     """A procedure or diagnosis code trimmed on both sides and upper case."""
     return F.upper(F.trim(col(c)))
+
+
+def matches_rule(value: Column, kind: str, texts: Any) -> Column:
+    """Whether free text meets one keyword rule, ignoring case.
+
+    ``equals`` compares the whole text (trailing spaces ignored) with the only one
+    of ``texts``, ``any`` needs at least one of them as a part, ``all`` every one.
+    ``all_not`` takes a pair of lists: every one of the first, none of the second.
+    """
+    if kind == "equals":
+        return text_eq(value, texts[0])
+    if kind == "all_not":
+        required, excluded = texts
+        return matches_rule(value, "all", required) & ~matches_rule(value, "any", excluded)
+    if kind not in ("any", "all"):
+        raise ValueError(f"unknown kind of rule: {kind}")
+    out = F.lit(kind == "all")
+    for text in texts:
+        out = out & text_contains(value, text) if kind == "all" else out | text_contains(value, text)
+    return out
+
+
+def classify_text(value: Column | str, rules: Sequence[tuple[Any, str, Any]], missing: Any = None, otherwise: Any = None) -> Column:
+    """The result of the first rule that a free text meets, as one column expression.
+
+    ``rules`` lists (result, kind, texts) in order; see ``matches_rule``.  NULL
+    gives ``missing`` and a text that no rule fits ``otherwise``.
+    """
+    value = col(value)
+    out = F.when(value.isNull(), F.lit(missing))
+    for result, kind, texts in rules:
+        out = out.when(matches_rule(value, kind, texts), F.lit(result))
+    return out.otherwise(F.lit(otherwise))

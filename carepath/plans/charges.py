@@ -20,8 +20,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepath.functions.text import clean_code, text_contains
-from carepath.operators.versions import distinct_by_key
+from carepath.functions.text import clean_code, text_contains, text_eq
+from carepath.operators.versions import current_encounters, distinct_by_key
 from carepath.sources.tables import Tables
 
 DEFAULT_LAG_DAYS = 30
@@ -119,6 +119,27 @@ def diagnosis_top_codes(t: Tables, k: int = DEFAULT_TOP_K) -> DataFrame:
             .select("department_id", F.col("rank").cast("int").alias("rank"), "icd_code", "encounters"))
 
 
+def unbilled_visits(t: Tables) -> DataFrame:
+    """Completed appointments without a valid charge, with the number of their voided ones.
+
+    Charges are reduced to one row per encounter before each join, so an
+    encounter with very many charges weighs no more than others.
+    """
+    visits = (current_encounters(t.encounter, ["patient_id", "department_id", "provider_id", "contact_date", "visit_type", "appt_status", "appt_time"])
+              .filter(text_eq("appt_status", "Completed") & F.col("appt_time").isNotNull()))
+    charged = t.charge.filter(F.col("encounter_id").isNotNull())
+    billed = charged.filter(F.col("void_date").isNull()).select("encounter_id").distinct()
+    voided = (charged.filter(F.col("void_date").isNotNull()).select("encounter_id", "transaction_id").distinct()
+              .groupBy("encounter_id").agg(F.count(F.lit(1)).alias("voided_charges")))
+    return (visits.join(billed, "encounter_id", "left_anti").join(voided, "encounter_id", "left")
+            .select("encounter_id", "patient_id", "department_id", "provider_id", "contact_date", "visit_type",
+                    F.coalesce("voided_charges", F.lit(0)).alias("voided_charges")))
+
+
+def run_unbilled_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unbilled_visits(Tables(spark, tables_dir))
+
+
 def run_flag_duplicate_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_duplicate_charges(Tables(spark, tables_dir))
 
@@ -180,3 +201,11 @@ SELECT department_id, rank, icd_code, encounters FROM (
   SELECT *, row_number() OVER (PARTITION BY department_id ORDER BY encounters DESC, icd_code) AS rank FROM n)
 WHERE rank <= 10
 """
+
+UNBILLED_VISITS_SQL = """
+WITH e AS (SELECT * FROM encounter QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) = 1)
+SELECT encounter_id, patient_id, department_id, provider_id, contact_date, visit_type,
+       (SELECT count(DISTINCT transaction_id) FROM charge c WHERE c.encounter_id = e.encounter_id) AS voided_charges
+FROM e WHERE lower(rtrim(appt_status)) = 'completed' AND appt_time IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM charge c WHERE c.encounter_id = e.encounter_id AND c.void_date IS NULL)
+"""

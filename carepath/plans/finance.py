@@ -160,15 +160,16 @@ def store_metric(t: Tables, path: str, after: _dt.date | None = None, **billable
     replace_metric_dates(metrics, dates, path)
 
 
-def approx_daily_billable_encounters(billable: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Department-day billable encounters estimated with HyperLogLog++.
+def approx_daily_billable_encounters(billable: DataFrame, sketch_size: int = 12) -> DataFrame:
+    """Department-day billable encounters estimated from HyperLogLog sketches of ``2 ** sketch_size`` entries.
 
-    The set of rows is exact; each value is an estimate with the given relative
-    standard deviation.  Unlike the exact count, the sketch merges in a single
-    aggregation stage with no per-encounter shuffle.
+    The set of rows is exact; the standard error of a value is 1.6 % at size 12,
+    and small counts are nearly exact.  Unlike the exact count, sketches merge in a
+    single aggregation stage with no per-encounter shuffle, and those of small
+    groups stay small.
     """
     return (billable.groupBy("department_id", "service_date")
-            .agg(F.approx_count_distinct("encounter_id", relative_sd).cast("long").alias("value")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("encounter_id", sketch_size)).alias("value")))
 
 
 def daily_department_encounters(billable: DataFrame) -> DataFrame:

@@ -15,10 +15,13 @@ built-in string functions, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.functions.text import flag_is_yes, norm, text_eq, text_in
+from carepath.functions.dates import month_start
+from carepath.functions.text import classify_text, flag_is_yes, text_eq, text_in
 from carepath.sources.sinks import publish_view
 from carepath.sources.tables import Tables
 
@@ -27,10 +30,7 @@ AFTER_MEASURE = "9304"
 BEFORE_AFTER_VIEW = "contraception_before_after"
 
 # Family-planning contraception method rules, first match wins; text is compared
-# ignoring case.  Each rule is (code, kind, texts): "equals" compares the whole
-# answer (trailing spaces ignored), "all" needs every text as a substring, "any"
-# needs at least one, and ("all_not", texts, excluded) needs every text and none
-# of the excluded ones.  A NULL answer is code 0; an answer no rule matches is 29.
+# ignoring case.  ``classify_text`` describes the kinds of rule.  A NULL answer is code 0; an answer no rule matches is 29.
 METHOD_RULES = [
     (21, "equals", ["abstinence"]),
     (13, "equals", ["cervical cap"]),
@@ -65,38 +65,9 @@ OTHER_CODE = 29
 VITAL_MEASURES = [("height", "11"), ("weight", "14"), ("blood_pressure", "5"), ("pulse", "8")]
 
 
-def _has(lowered: Column, text: str) -> Column:
-    return F.contains(lowered, F.lit(text))
-
-
-def _rule_test(value: Column, kind: str, texts) -> Column:
-    lowered = F.lower(value)
-    if kind == "equals":
-        return norm(value) == F.lit(texts[0])
-    if kind == "any":
-        out = F.lit(False)
-        for s in texts:
-            out = out | _has(lowered, s)
-        return out
-    if kind == "all":
-        out = F.lit(True)
-        for s in texts:
-            out = out & _has(lowered, s)
-        return out
-    required, excluded = texts
-    out = _rule_test(value, "all", required)
-    for s in excluded:
-        out = out & ~_has(lowered, s)
-    return out
-
-
-def contraception_code(value: Column | str) -> Column:
+def contraception_code(value: Column | str, rules: Sequence[tuple] = METHOD_RULES) -> Column:
     """The family-planning method code of a free-text contraception answer (an int column)."""
-    value = F.col(value) if isinstance(value, str) else value
-    expr = F.when(value.isNull(), F.lit(NULL_CODE))
-    for code, kind, texts in METHOD_RULES:
-        expr = expr.when(_rule_test(value, kind, texts), F.lit(code))
-    return expr.otherwise(F.lit(OTHER_CODE)).cast("int")
+    return classify_text(value, rules, NULL_CODE, OTHER_CODE).cast("int")
 
 
 def classify_contraception_text(t: Tables, measures=(BEFORE_MEASURE, AFTER_MEASURE)) -> DataFrame:
@@ -130,6 +101,18 @@ def contraception_before_after(t: Tables, before: str = BEFORE_MEASURE, after: s
     return publish_view(out, view_name) if view_name else out
 
 
+def contraception_method_changes(t: Tables, before: str = BEFORE_MEASURE, after: str = AFTER_MEASURE) -> DataFrame:
+    """Visits per month by method before and after, unchanged methods and missing answers (code 0) included.
+
+    A visit's month is that of its latest entry of either measure, accepted or not.
+    """
+    entered = (t.flowsheet_value.filter(text_in("measure_id", [before, after]))
+               .groupBy("inpatient_data_id").agg(month_start(F.max("record_date")).alias("month")))
+    codes = contraception_before_after(t, before, after, view_name=None).select("inpatient_data_id", "before_code", "after_code")
+    return (entered.join(codes, "inpatient_data_id").groupBy("month", "before_code", "after_code")
+            .agg(F.count(F.lit(1)).alias("visits")))
+
+
 def flowsheet_wide_vitals(t: Tables, measures=VITAL_MEASURES) -> DataFrame:
     """One row per flowsheet record with the highest-line accepted value of each vital-sign measure."""
     ids = [m for _, m in measures]
@@ -142,6 +125,10 @@ def flowsheet_wide_vitals(t: Tables, measures=VITAL_MEASURES) -> DataFrame:
             .select("record_id", "inpatient_data_id", "record_date", *[name for name, _ in measures]))
 
 
+def run_contraception_method_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contraception_method_changes(Tables(spark, tables_dir))
+
+
 def run_classify_contraception_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_contraception_text(Tables(spark, tables_dir))
 
@@ -206,3 +193,9 @@ SELECT record_id, min(inpatient_data_id) AS inpatient_data_id, min(record_date)
        max(value) FILTER (WHERE m = '8' AND rn = 1) AS pulse
 FROM v GROUP BY record_id
 """
+
+CONTRACEPTION_METHOD_CHANGES_SQL = f"""
+WITH m AS (SELECT inpatient_data_id, date_trunc('month', max(record_date))::DATE AS month FROM flowsheet_value
+           WHERE rtrim(measure_id) IN ('9303', '9304') GROUP BY ALL)
+SELECT month, before_code, after_code, count(*) AS visits FROM m JOIN ({CONTRACEPTION_BEFORE_AFTER_SQL}) USING (inpatient_data_id) GROUP BY ALL
+"""

@@ -10,11 +10,13 @@ is reduced by the map-side partial aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.dates import month_start
-from carepath.functions.text import flag_is_yes, norm
+from carepath.functions.text import classify_text, flag_is_yes, norm, text_eq
 from carepath.operators.versions import distinct_by_key
 from carepath.sources.sinks import publish_view
 from carepath.sources.tables import Tables
@@ -22,6 +24,11 @@ from carepath.sources.tables import Tables
 # Result kinds that get their own column in the lab summary, in output order.
 KEY_TESTS = ["pap", "chlamydia", "gc", "hpv", "vdrl", "hiv", "pregnancy"]
 ROLLUP_VIEW = "lab_results_rollup"
+# What a result's text says, first match wins: "not detected" must not count as "detected".
+FINDING_RULES = [
+    ("negative", "any", ["not detected", "negative", "non-reactive", "nonreactive"]),
+    ("positive", "any", ["detected", "positive", "reactive"]),
+]
 
 
 def lab_results_rollup(t: Tables, view_name: str | None = ROLLUP_VIEW) -> DataFrame:
@@ -47,6 +54,33 @@ def lab_results_rollup(t: Tables, view_name: str | None = ROLLUP_VIEW) -> DataFr
     return publish_view(out, view_name) if view_name else out
 
 
+def lab_flag_conflicts(t: Tables, rules: Sequence[tuple] = FINDING_RULES) -> DataFrame:
+    """Results whose text says ``positive`` but whose flag says normal, or ``negative`` and abnormal.
+
+    ``rules`` are those of ``classify_text`` and may be replaced, as when a new
+    test words its results differently.  Pregnancy tests are left out: a positive
+    one is not abnormal.
+    """
+    tests = t.lab_result.filter(F.coalesce(norm("result_kind") != F.lit("pregnancy"), F.lit(True)))
+    found = tests.withColumn("finding", classify_text("result", rules))
+    conflict = ((F.col("finding") == "positive") & text_eq("is_abnormal", "N")) | ((F.col("finding") == "negative") & text_eq("is_abnormal", "Y"))
+    return distinct_by_key(found.filter(conflict).select(
+        "order_id", "patient_id", "encounter_id", "result_kind", "result", "finding", "is_abnormal"), "order_id")
+
+
+def lab_abnormal_rates(t: Tables) -> DataFrame:
+    """Results, abnormal results and their share per key test and month of the lab summary.
+
+    The summary has a column for each test; these become rows, so that a summary
+    row with two tests counts for both.
+    """
+    rows = (lab_results_rollup(t, view_name=None)
+            .select(month_start("result_time").alias("month"), (F.col("abnormal") == 1).alias("is_abnormal"), *KEY_TESTS)
+            .unpivot(["month", "is_abnormal"], KEY_TESTS, "test", "result").filter(F.col("result").isNotNull()))
+    rates = rows.groupBy("test", "month").agg(F.count(F.lit(1)).alias("results"), F.count_if("is_abnormal").alias("abnormal"))
+    return rates.withColumn("abnormal_rate", F.col("abnormal") / F.col("results"))
+
+
 def standing_order_results(t: Tables) -> DataFrame:
     """For each order: the rows of its family (itself and orders released from it), results, latest result."""
     labs = distinct_by_key(t.lab_result.select("order_id", "parent_order_id", "result", "result_time"), "order_id")
@@ -73,6 +107,14 @@ def lab_turnaround_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     return out.select("result_kind", "month", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
+def run_lab_flag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_flag_conflicts(Tables(spark, tables_dir))
+
+
+def run_lab_abnormal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_abnormal_rates(Tables(spark, tables_dir))
+
+
 def run_lab_results_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lab_results_rollup(Tables(spark, tables_dir))
 
@@ -108,3 +150,19 @@ FROM (SELECT DISTINCT order_id FROM l WHERE order_id IS NOT NULL) o
 JOIN l r ON r.order_id = o.order_id OR r.parent_order_id = o.order_id
 GROUP BY o.order_id
 """
+
+LAB_FLAG_CONFLICTS_SQL = """
+WITH f AS (
+  SELECT DISTINCT order_id, patient_id, encounter_id, result_kind, result,
+         CASE WHEN regexp_matches(lower(result), 'not detected|negative|non-?reactive') THEN 'negative'
+              WHEN regexp_matches(lower(result), 'detected|positive|reactive') THEN 'positive' END AS finding, is_abnormal
+  FROM lab_result WHERE coalesce(result_kind, '') <> 'pregnancy'
+)
+SELECT * FROM f WHERE (finding = 'positive' AND is_abnormal = 'N') OR (finding = 'negative' AND is_abnormal = 'Y')
+"""
+
+LAB_ABNORMAL_RATES_SQL = " UNION ALL ".join(f"""
+SELECT '{test}' AS test, date_trunc('month', result_time)::DATE AS month, count({test}) AS results,
+       count(*) FILTER (WHERE abnormal = 1) AS abnormal, count(*) FILTER (WHERE abnormal = 1) / count({test}) AS abnormal_rate
+FROM ({LAB_RESULTS_ROLLUP_SQL}) WHERE {test} IS NOT NULL GROUP BY ALL
+""" for test in KEY_TESTS)

@@ -8,8 +8,8 @@ current version counts.
 Plan notes.  Month and week columns are produced from a narrow aggregate
 (one row per group and month/week) and then turned into columns, so the
 pivot never sees raw encounter rows.  Distinct counts at several levels use
-one grouping-sets aggregate; the approximate variants use HyperLogLog++
-(``approx_count_distinct``), whose sketches merge map-side before the shuffle.
+one grouping-sets aggregate; the approximate variants use HyperLogLog sketches,
+which merge map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from carepath.functions.dates import month_start
 from carepath.functions.text import text_eq, text_in
 from carepath.operators.intervals import join_periods, period_table, weekly_periods
-from carepath.operators.versions import current_encounters
+from carepath.operators.versions import current_encounters, latest_by
 from carepath.sources.tables import Tables
 
 # Visit types left out of the weekly provider visit counts.
@@ -109,12 +109,12 @@ def registry_monthly_patients(t: Tables, registry: str = "Behavioral Health", se
     return _months_to_columns(per_month, ["department_name"], "_month", "_patients")
 
 
-def approx_registry_monthly_patients(t: Tables, relative_sd: float = 0.01) -> DataFrame:
+def approx_registry_monthly_patients(t: Tables, sketch_size: int = 12) -> DataFrame:
     """Estimated distinct patients per registry, department and month, all registries in one pass.
 
     Each trimmed registries entry of a patient names one registry.  The
-    estimate is HyperLogLog++ with relative standard deviation
-    ``relative_sd``; the set of groups is exact.
+    estimate comes from HyperLogLog sketches of ``2 ** sketch_size`` entries; the
+    set of groups is exact.
     """
     registries = (t.patient.select("patient_id", F.explode("registries").alias("_entry"))
                   .filter(F.col("_entry").isNotNull())
@@ -123,7 +123,30 @@ def approx_registry_monthly_patients(t: Tables, relative_sd: float = 0.01) -> Da
               .filter(text_eq("appt_status", "Completed") & F.col("patient_id").isNotNull()))
     return (visits.join(registries, "patient_id", "inner")
             .groupBy("registry", "department_id", month_start("contact_date").alias("month"))
-            .agg(F.approx_count_distinct("patient_id", relative_sd).alias("patients")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", sketch_size)).alias("patients")))
+
+
+def missed_appointment_causes(t: Tables) -> DataFrame:
+    """Appointments lost per department and month: no-shows, and cancellations by who ended the appointment.
+
+    The latest entry of the front desk decides, even if it leaves open who it was.
+    """
+    month = month_start("contact_date").alias("month")
+    appointments = (current_encounters(t.encounter, ["contact_date", "appt_time", "appt_status", "department_id"])
+                    .filter(F.col("appt_time").isNotNull() & ~text_eq("appt_status", "Scheduled")))
+    causes = latest_by(t.missed_appointment, "encounter_id", "recorded_at", ["ended_by"])
+    canceled, ended_by = text_eq("appt_status", "Canceled"), F.lower(F.trim("ended_by"))
+    by_patient, by_clinic = (canceled & F.coalesce(ended_by == who, F.lit(False)) for who in ("patient", "clinic"))
+    counts = appointments.join(causes, "encounter_id", "left").groupBy("department_id", month).agg(
+        F.count(F.lit(1)).alias("appointments"), F.count_if(text_eq("appt_status", "No Show")).alias("no_shows"),
+        F.count_if(by_patient).alias("patient_cancels"), F.count_if(by_clinic).alias("clinic_cancels"),
+        F.count_if(canceled & ~by_patient & ~by_clinic).alias("unknown_cancels"))
+    lost = F.col("no_shows") + F.col("patient_cancels") + F.col("clinic_cancels") + F.col("unknown_cancels")
+    return counts.withColumn("lost_share", lost / F.col("appointments"))
+
+
+def run_missed_appointment_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missed_appointment_causes(Tables(spark, tables_dir))
 
 
 def kept_current_encounters(t: Tables, columns: Sequence[str]) -> DataFrame:
@@ -284,3 +307,16 @@ SELECT department_id, date_trunc('month', contact_date)::DATE AS month, appt_sta
        count(*) AS encounters
 FROM q GROUP BY ALL
 """
+
+MISSED_APPOINTMENT_CAUSES_SQL = """
+WITH e AS (SELECT * FROM encounter QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) = 1),
+m AS (SELECT encounter_id, lower(trim(ended_by)) AS who FROM missed_appointment
+      QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY recorded_at DESC) = 1),
+a AS (SELECT department_id, date_trunc('month', contact_date)::DATE AS month,
+             CASE appt_status WHEN 'No Show' THEN 'none' WHEN 'Canceled' THEN CASE WHEN who IN ('patient', 'clinic') THEN who ELSE 'unknown' END END AS lost
+      FROM e LEFT JOIN m USING (encounter_id) WHERE appt_time IS NOT NULL AND appt_status <> 'Scheduled')
+SELECT department_id, month, count(*) AS appointments, count(*) FILTER (WHERE lost = 'none') AS no_shows,
+       count(*) FILTER (WHERE lost = 'patient') AS patient_cancels, count(*) FILTER (WHERE lost = 'clinic') AS clinic_cancels,
+       count(*) FILTER (WHERE lost = 'unknown') AS unknown_cancels, count(lost) / count(*) AS lost_share
+FROM a GROUP BY ALL
+"""
