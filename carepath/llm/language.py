@@ -64,14 +64,19 @@ def text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def visible_text(html: Column) -> Column:
-    """A page's text without scripts, styles, comments and tags."""
-    bare = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
-    return F.regexp_replace(bare, r"<[^>]*>", " ")
+    """A page's text without scripts, styles, comments and tags.
+
+    As in a browser, a script, style or comment that is never closed reaches to
+    the end of the page.  So no character is searched over and over again, however
+    many openings a broken page has.
+    """
+    bare = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", " ")
+    return F.regexp_replace(bare, r"<[^<>]*>", " ")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
     """``page_id, text, declared, host, suffix``; what a page does not say is an empty string."""
-    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1)
+    declared = F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]+)""", 1)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     return pages.select(F.col("page_id").cast("long").alias("page_id"), visible_text(F.col("html")).alias("text"),
                         F.lower(declared).alias("declared"), host.alias("host"), F.element_at(F.split(host, r"\."), -1).alias("suffix"))

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carepath.llm import collocations, negatives, tokens
+from carepath.llm import collocations, language, negatives, tokens
 
 DOCS = "doc_id long, text string, lang string, n string, word string, slot string"
 
@@ -137,3 +138,14 @@ def test_shared_lists_end_early():
         score = vectors @ vectors[a]
         assert ids[k, 0].tolist() == [j for j in np.lexsort((rows["id"], -score)) if j != a][:5]
     assert sum(scored) < 100 * 6000 / 2
+
+
+def test_broken_pages_take_no_longer(spark):
+    """Openings without an end, a megabyte of each, and pages that close what they open."""
+    openings = ["<", "<!--", "<script>", "<style ", "<html lang", "<p "]
+    pages = [(k, None, "text " + opening * (1_000_000 // len(opening))) for k, opening in enumerate(openings)]
+    pages += [(10, None, "a<b>c</b><!-- x > y -->d<script>if (a<b) {}</script >e<style>f</style>g"), (11, None, None)]
+    start = time.monotonic()
+    got = {r.page_id: r.text for r in language.page_evidence(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert time.monotonic() - start < 60
+    assert got[10].split() == list("acdeg") and got[11] == "" and [got[k].split() for k in (1, 2, 3)] == [["text"]] * 3
