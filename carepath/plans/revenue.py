@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.dates import format_mdy, month_start
@@ -37,16 +37,11 @@ LEDGER_COLUMNS = [
 ]
 
 
-def ledger_lines(t: Tables, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:
-    """Insured detail lines in ``[start, end]`` with transaction amounts on the first line only."""
-    in_range = t.ledger_line.filter((F.col("plan_id") > 0)
-                                    & F.col("service_date").between(F.lit(start), F.lit(end)))
-    lines = distinct_by_key(in_range, "line_id")
+def allocated_lines(detail: DataFrame) -> DataFrame:
+    """Detail lines without copies and voided charges, transaction amounts on the transaction's first line only."""
+    lines = distinct_by_key(detail, "line_id")
     # Copies share their transaction, so the first line needs no de-duplication.
-    first = in_range.groupBy("transaction_id").agg(F.min("line_id").alias("first_line_id"))
-    encounter_of = (t.charge.select("transaction_id", "encounter_id")
-                    .dropDuplicates(["transaction_id"]))
-    names = t.patient.select("patient_id", "patient_name")
+    first = detail.groupBy("transaction_id").agg(F.min("line_id").alias("first_line_id"))
     on_first = F.col("line_id") == F.col("first_line_id")
 
     def first_only(c: str):
@@ -58,7 +53,17 @@ def ledger_lines(t: Tables, start: _dt.date = DEFAULT_START, end: _dt.date = DEF
                          first_only("charge_amount").alias("charge_amt2"),
                          first_only("insurance_paid").alias("insurance_payment"),
                          first_only("self_paid").alias("pre_payment")))
-    kept = allocated.filter(~F.coalesce(text_eq("detail_type", "Voided Charge [10]"), F.lit(False)))
+    return allocated.filter(~F.coalesce(text_eq("detail_type", "Voided Charge [10]"), F.lit(False)))
+
+
+def ledger_lines(t: Tables, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:
+    """Insured detail lines in ``[start, end]`` with transaction amounts on the first line only."""
+    in_range = t.ledger_line.filter((F.col("plan_id") > 0)
+                                    & F.col("service_date").between(F.lit(start), F.lit(end)))
+    kept = allocated_lines(in_range)
+    encounter_of = (t.charge.select("transaction_id", "encounter_id")
+                    .dropDuplicates(["transaction_id"]))
+    names = t.patient.select("patient_id", "patient_name")
     return (kept.join(encounter_of, "transaction_id", "left")
             .join(names, "patient_id", "left")
             .select("line_id", "transaction_id", "account_id", "encounter_id", "patient_name",
@@ -179,9 +184,38 @@ def latest_income_record(t: Tables, account_id: int | None = None) -> DataFrame:
     return latest.select("account_id", "effective_date", "income", "family_size", "poverty_pct")
 
 
+def payer_mix_share(t: Tables) -> DataFrame:
+    """Each payer's collections and visits per department and month, with its share of both.
+
+    Self-pay counts as a payer of its own (NULL or its id).  A visit with two
+    payers counts for both, so visit shares can add up to more than 1.  The
+    totals of a department's month come from the same aggregate as its payers.
+    """
+    charges = t.charge.select("transaction_id", "department_id", "encounter_id").dropDuplicates(["transaction_id"])
+    lines = (allocated_lines(t.ledger_line).join(charges, "transaction_id", "left")
+             .select("department_id", month_start("service_date").alias("service_month"), "payer_id", "encounter_id",
+                     (F.col("patient_amount") + F.col("insurance_payment")).alias("collected")))
+    month = ["department_id", "service_month"]
+    levels = (lines.groupingSets([[*month, "payer_id"], month], *month, "payer_id")
+              .agg(F.sum("collected").cast("decimal(38,2)").alias("collections"), F.count_distinct("encounter_id").alias("visits"),
+                   F.grouping("payer_id").alias("is_total")))
+    whole_month = Window.partitionBy(*month)
+
+    def share(c: str) -> Column:
+        total = F.max(F.when(F.col("is_total") == 1, F.col(c))).over(whole_month)
+        return F.try_divide(F.col(c).cast("double"), total.cast("double"))
+
+    return (levels.withColumns({"collections_share": share("collections"), "visit_share": share("visits")}).filter("is_total = 0")
+            .select(*month, "payer_id", "collections", "collections_share", "visits", "visit_share"))
+
+
 # ---------------------------------------------------------------------------
 # Runners with the default parameters; the plan defaults to the busiest one.
 
+def run_payer_mix_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payer_mix_share(Tables(spark, tables_dir))
+
+
 def run_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_lines(Tables(spark, tables_dir))
 
@@ -301,3 +335,19 @@ SELECT account_id, effective_date, income, family_size, poverty_pct
 FROM income_history h
 WHERE effective_date = (SELECT max(effective_date) FROM income_history i WHERE i.account_id = h.account_id)
 """
+
+PAYER_MIX_SHARE_SQL = """
+WITH n AS (SELECT *, line_id = min(line_id) OVER (PARTITION BY transaction_id) AS is_first FROM (SELECT DISTINCT * FROM ledger_line)),
+c AS (SELECT DISTINCT transaction_id, department_id, encounter_id FROM charge),
+l AS (
+  SELECT c.department_id, date_trunc('month', n.service_date)::DATE AS service_month, n.payer_id, c.encounter_id,
+         n.patient_amount + CASE WHEN is_first THEN n.insurance_paid ELSE 0 END AS collected
+  FROM n LEFT JOIN c ON c.transaction_id = n.transaction_id
+  WHERE coalesce(lower(rtrim(n.detail_type)), '') <> 'voided charge [10]'
+),
+p AS (SELECT department_id, service_month, payer_id, sum(collected) AS collections, count(DISTINCT encounter_id) AS visits FROM l GROUP BY ALL),
+m AS (SELECT department_id, service_month, sum(collected) AS collections, count(DISTINCT encounter_id) AS visits FROM l GROUP BY ALL)
+SELECT p.department_id, p.service_month, p.payer_id, p.collections, p.collections::DOUBLE / nullif(m.collections::DOUBLE, 0) AS collections_share,
+       p.visits, p.visits / nullif(m.visits, 0) AS visit_share
+FROM p JOIN m ON p.department_id IS NOT DISTINCT FROM m.department_id AND p.service_month = m.service_month
+"""

@@ -6,7 +6,7 @@ from carepath.sources.tables import Tables
 from tests.oracle import assert_same
 
 CASES = ["ledger_lines", "payer_plan_summary", "top_procedure_codes", "encounter_revenue_detail",
-         "payer_monthly_totals", "latest_income_record"]
+         "payer_monthly_totals", "latest_income_record", "payer_mix_share"]
 
 
 @pytest.mark.parametrize("name", CASES)
