@@ -38,8 +38,8 @@ from carepath.functions.dates import month_start
 from carepath.functions.text import flag_is_yes, text_eq
 from carepath.plans.finance import billable_charges
 from carepath.plans.flowsheets import AFTER_MEASURE, BEFORE_MEASURE, contraception_code
-from carepath.sources.loads import (CHARGE_LOAD, ENCOUNTER_UPSERT, _table_exists, clean_schema, merge_into_table,
-                                    overwrite_partitions, split_bad_rows)
+from carepath.sources.loads import (CHARGE_LOAD, ENCOUNTER_UPSERT, _table_exists, clean_schema, finish_publish,
+                                    merge_into_table, overwrite_partitions, split_bad_rows)
 from carepath.sources.tables import Tables
 from carepath.streaming.feeds import start_batches
 
@@ -272,6 +272,7 @@ def start_contraception_latest(feed: DataFrame, table_path: str, checkpoint: str
         picks = (batch.filter(F.col("inpatient_data_id").isNotNull()).groupBy("inpatient_data_id")
                  .agg(_pick(accepted & text_eq("measure_id", before)).alias("before_pick"),
                       _pick(accepted & text_eq("measure_id", after)).alias("after_pick")))
+        finish_publish(spark, table_path, CONTRACEPTION_STATE_SCHEMA, BUCKET)
         if _table_exists(spark, table_path):
             touched = picks.select(key_bucket(["inpatient_data_id"], buckets).alias(BUCKET)).distinct()
             stored = (spark.read.schema(CONTRACEPTION_STATE_SCHEMA).parquet(table_path)
