@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepath.functions.dates import month_start, on_day
 from carepath.functions.text import text_contains, text_eq, text_in
-from carepath.operators.versions import distinct_by_key
+from carepath.operators.versions import current_encounters, distinct_by_key
 from carepath.sources.tables import Tables
 
 ESTABLISHED_CONFIG = 4400201
@@ -27,6 +27,8 @@ NEW_PATIENT_CONFIG = 4400203
 MEDICAL_PROVIDER_TYPES = ["Physician", "Nurse Practitioner", "Physician Assistant"]
 # Days for which the wait is computed from slots.
 SLOT_DAYS_START, SLOT_DAYS_END = _dt.date(2024, 10, 1), _dt.date(2024, 12, 31)
+# Visits that decide to whose panel a patient belongs.
+PANEL_START, PANEL_END = _dt.date(2023, 7, 1), _dt.date(2024, 12, 31)
 # Parts of one provider's day in which the earliest slot times are found.
 SLOT_PARTS = 8
 # Department-name fragments left out of the access report.
@@ -40,6 +42,13 @@ class AccessWait(NamedTuple):
     new_patient: DataFrame
 
 
+def medical_providers(t: Tables) -> DataFrame:
+    """Physicians, nurse practitioners and physician assistants who take appointments."""
+    return (t.provider
+            .filter(text_in("provider_type", MEDICAL_PROVIDER_TYPES) & text_eq("referral_source", "Provider"))
+            .select("provider_id", "provider_name", "provider_type"))
+
+
 def _latest_search_per_wait(snapshots: DataFrame, config_id: int) -> DataFrame:
     return (snapshots.filter(F.col("config_id") == F.lit(config_id))
             .groupBy("provider_id", "department_id", "days_wait")
@@ -56,9 +65,7 @@ def provider_access_wait(t: Tables, as_of: _dt.date, service_area_id: int = 10,
     waits on one day multiply.  Departments whose names contain an excluded
     fragment are dropped.
     """
-    providers = (t.provider
-                 .filter(text_in("provider_type", MEDICAL_PROVIDER_TYPES) & text_eq("referral_source", "Provider"))
-                 .select("provider_id", "provider_name", "provider_type"))
+    providers = medical_providers(t)
     excluded: Column = F.lit(False)
     for fragment in EXCLUDED_DEPARTMENT_FRAGMENTS:
         excluded = excluded | F.coalesce(text_contains("department_name", fragment), F.lit(False))
@@ -165,6 +172,28 @@ def access_wait_trend(t: Tables) -> DataFrame:
             .withColumn("change", F.col("avg_days_wait") - F.col("previous_avg_days_wait")))
 
 
+def provider_panels(t: Tables, start: _dt.date = PANEL_START, end: _dt.date = PANEL_END) -> DataFrame:
+    """The medical provider whom each patient saw most from ``start`` to ``end``, and the size of that provider's panel.
+
+    On a tie the provider seen last counts, then the smallest id.  Visits are
+    counted per patient and provider first; the choice and the panel sizes are
+    aggregates of those counts, so a provider with very many patients is never
+    sorted in one task.
+    """
+    visits = (current_encounters(t.encounter, ["patient_id", "provider_id", "contact_date", "appt_status"])
+              .filter(F.col("contact_date").between(F.lit(start), F.lit(end)) & F.col("patient_id").isNotNull()
+                      & text_in("appt_status", ["Completed", "Arrived"]))
+              .join(medical_providers(t).select("provider_id"), "provider_id", "left_semi"))
+    seen = visits.groupBy("patient_id", "provider_id").agg(F.count(F.lit(1)).alias("n"), F.max("contact_date").alias("last_visit"))
+    first_choice = F.struct(-F.col("n"), -F.unix_date("last_visit"), F.col("provider_id"))
+    panels = (seen.groupBy("patient_id")
+              .agg(F.min_by(F.struct("provider_id", "n", "last_visit"), first_choice).alias("own"), F.sum("n").alias("visits"))
+              .select("patient_id", "own.provider_id", F.col("own.n").alias("provider_visits"), "visits", "own.last_visit"))
+    sizes = panels.groupBy("provider_id").agg(F.count(F.lit(1)).alias("panel_size"))
+    return (panels.join(sizes, "provider_id")
+            .select("patient_id", "provider_id", "provider_visits", "visits", "last_visit", "panel_size"))
+
+
 def latest_snapshot_run_date(t: Tables) -> _dt.date | None:
     """The run date whose "yesterday" is the newest snapshot day (default ``as_of`` of the runner)."""
     last = t.access_snapshot.agg(F.max(F.to_date("search_time"))).first()[0]
@@ -188,6 +217,10 @@ def run_third_next_available(spark: SparkSession, tables_dir: str) -> DataFrame:
     return third_next_available(Tables(spark, tables_dir))
 
 
+def run_provider_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provider_panels(Tables(spark, tables_dir))
+
+
 def run_access_wait_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access_wait_trend(Tables(spark, tables_dir))
 
@@ -248,6 +281,23 @@ SELECT o.*, (third_slot_time::DATE - search_day)::INTEGER AS days_wait, h.days_w
 FROM o LEFT JOIN ({ACCESS_WAIT_DAILY_HISTORY_SQL}) h USING (provider_id, department_id, config_id, search_day)
 """
 
+PROVIDER_PANELS_SQL = """
+WITH e AS (SELECT * FROM encounter QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) = 1),
+c AS (
+  SELECT patient_id, provider_id, count(*) AS provider_visits, max(contact_date) AS last_visit FROM e
+  WHERE contact_date BETWEEN DATE '2023-07-01' AND DATE '2024-12-31' AND patient_id IS NOT NULL
+    AND lower(rtrim(appt_status)) IN ('completed', 'arrived')
+    AND provider_id IN (SELECT provider_id FROM provider WHERE lower(rtrim(referral_source)) = 'provider'
+                        AND lower(rtrim(provider_type)) IN ('physician', 'nurse practitioner', 'physician assistant'))
+  GROUP BY ALL
+),
+o AS (
+  SELECT *, sum(provider_visits) OVER (PARTITION BY patient_id) AS visits FROM c
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY provider_visits DESC, last_visit DESC, provider_id) = 1
+)
+SELECT patient_id, provider_id, provider_visits, visits, last_visit, count(*) OVER (PARTITION BY provider_id) AS panel_size FROM o
+"""
+
 ACCESS_WAIT_TREND_SQL = f"""
 WITH w AS (
   SELECT department_id, config_id, date_trunc('week', search_day)::DATE AS week_start, count(*) AS provider_days, avg(days_wait) AS avg_days_wait

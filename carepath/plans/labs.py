@@ -10,20 +10,24 @@ is reduced by the map-side partial aggregate.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.dates import month_start
-from carepath.functions.text import classify_text, flag_is_yes, norm, text_eq
-from carepath.operators.versions import distinct_by_key
+from carepath.functions.text import classify_text, flag_is_yes, norm, text_eq, text_in
+from carepath.operators.versions import current_encounters, distinct_by_key
 from carepath.sources.sinks import publish_view
 from carepath.sources.tables import Tables
 
 # Result kinds that get their own column in the lab summary, in output order.
 KEY_TESTS = ["pap", "chlamydia", "gc", "hpv", "vdrl", "hiv", "pregnancy"]
 ROLLUP_VIEW = "lab_results_rollup"
+# Appointment outcomes that mean the patient was seen.
+SEEN_STATUSES = ["Completed", "Arrived"]
+DEFAULT_WORKLIST_DAY = _dt.date(2024, 12, 15)
 # What a result's text says, first match wins: "not detected" must not count as "detected".
 FINDING_RULES = [
     ("negative", "any", ["not detected", "negative", "non-reactive", "nonreactive"]),
@@ -81,6 +85,25 @@ def lab_abnormal_rates(t: Tables) -> DataFrame:
     return rates.withColumn("abnormal_rate", F.col("abnormal") / F.col("results"))
 
 
+def abnormal_result_followup(t: Tables, as_of: _dt.date = DEFAULT_WORKLIST_DAY) -> DataFrame:
+    """Abnormal results up to ``as_of`` whose patient has not been seen on a later day, with the next appointment.
+
+    Only a patient's last visit up to ``as_of`` and first appointment after it
+    matter, so visits become one row per patient before they meet the results.
+    """
+    results = distinct_by_key(t.lab_result.filter(flag_is_yes("is_abnormal") & (F.to_date("result_time") <= F.lit(as_of))).select(
+        "order_id", "patient_id", "description", "result", F.to_date("result_time").alias("result_date")), "order_id")
+    past = F.col("contact_date") <= F.lit(as_of)
+    visits = (current_encounters(t.encounter, ["patient_id", "contact_date", "appt_status"]).groupBy("patient_id")
+              .agg(F.max(F.when(past & text_in("appt_status", SEEN_STATUSES), F.col("contact_date"))).alias("last_seen"),
+                   F.min(F.when(~past & text_eq("appt_status", "Scheduled"), F.col("contact_date"))).alias("next_appointment")))
+    still_open = F.col("last_seen").isNull() | (F.col("last_seen") <= F.col("result_date"))
+    return (results.join(visits, "patient_id", "left").filter(still_open)
+            .join(t.patient.select("patient_id", "patient_name", "mrn"), "patient_id", "left")
+            .select("order_id", "patient_id", "patient_name", "mrn", "description", "result", "result_date",
+                    F.datediff(F.lit(as_of), "result_date").alias("days_open"), "next_appointment"))
+
+
 def standing_order_results(t: Tables) -> DataFrame:
     """For each order: the rows of its family (itself and orders released from it), results, latest result."""
     labs = distinct_by_key(t.lab_result.select("order_id", "parent_order_id", "result", "result_time"), "order_id")
@@ -107,6 +130,10 @@ def lab_turnaround_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     return out.select("result_kind", "month", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
+def run_abnormal_result_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return abnormal_result_followup(Tables(spark, tables_dir))
+
+
 def run_lab_flag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lab_flag_conflicts(Tables(spark, tables_dir))
 
@@ -151,6 +178,19 @@ JOIN l r ON r.order_id = o.order_id OR r.parent_order_id = o.order_id
 GROUP BY o.order_id
 """
 
+ABNORMAL_RESULT_FOLLOWUP_SQL = """
+WITH e AS (SELECT * FROM encounter QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) = 1),
+r AS (SELECT DISTINCT order_id, patient_id, description, result, result_time::DATE AS day FROM lab_result
+      WHERE lower(rtrim(is_abnormal)) = 'y' AND result_time::DATE <= DATE '2024-12-15')
+SELECT r.order_id, r.patient_id, p.patient_name, p.mrn, r.description, r.result, r.day AS result_date,
+       DATE '2024-12-15' - r.day AS days_open,
+       (SELECT min(contact_date) FROM e WHERE e.patient_id = r.patient_id AND contact_date > DATE '2024-12-15'
+          AND lower(rtrim(appt_status)) = 'scheduled') AS next_appointment
+FROM r LEFT JOIN patient p ON p.patient_id = r.patient_id
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.patient_id = r.patient_id AND contact_date > r.day
+                    AND contact_date <= DATE '2024-12-15' AND lower(rtrim(appt_status)) IN ('completed', 'arrived'))
+"""
+
 LAB_FLAG_CONFLICTS_SQL = """
 WITH f AS (
   SELECT DISTINCT order_id, patient_id, encounter_id, result_kind, result,

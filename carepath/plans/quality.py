@@ -116,10 +116,12 @@ def _in_list(column: str, ids: Sequence | None):
     return F.lit(True) if ids is None else F.col(column).isin(list(ids))
 
 
-def measure_capture_audit(t: Tables, start: _dt.date = DEFAULT_AUDIT_START, end: _dt.date = DEFAULT_AUDIT_END,
-                          department_ids: Sequence[int] | None = None, location_ids: Sequence[int] | None = None,
-                          provider_ids: Sequence[str] | None = None) -> DataFrame:
-    """Completed visits in the range, labelled Met / Not Met by whether an accepted height was recorded."""
+def height_capture(t: Tables, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+    """Completed visits from ``start`` to ``end`` with their department and ``height_captured``.
+
+    That is 1 when an accepted height was recorded, 0 when none was, and NULL
+    for visits without a flowsheet.
+    """
     heights = (t.flowsheet_value
                .filter((F.trim("measure_id") == F.lit(HEIGHT_MEASURE)) & flag_is_yes("is_accepted")
                        & (F.trim("value") != F.lit("")))
@@ -127,19 +129,27 @@ def measure_capture_audit(t: Tables, start: _dt.date = DEFAULT_AUDIT_START, end:
                .withColumn("_height", F.lit(1)))
     # Many visits have no flowsheet record: a key of their own, which matches nothing, spreads them over all tasks.
     record = F.coalesce(F.col("flowsheet_data_id").cast("string"), F.concat(F.lit("none "), F.col("encounter_id").cast("string")))
-    departments = t.department.select("department_id", "department_name", "location_id", "location_name")
+    departments = t.department.select("department_id", "department_name", "location_id", "location_name", "service_area_id")
     visits = (current_encounters(t.encounter, ["patient_id", "contact_date", "appt_status", "department_id",
                                                "provider_id", "flowsheet_data_id"])
-              .filter(text_eq("appt_status", "Completed") & F.col("contact_date").between(F.lit(start), F.lit(end))
-                      & _in_list("department_id", department_ids) & _in_list("provider_id", provider_ids))
-              .join(departments, "department_id", "left")
-              .filter(_in_list("location_id", location_ids)))
+              .filter(text_eq("appt_status", "Completed")
+                      & (F.lit(True) if start is None else F.col("contact_date") >= F.lit(start))
+                      & (F.lit(True) if end is None else F.col("contact_date") <= F.lit(end)))
+              .join(departments, "department_id", "left"))
     captured = (F.when(F.col("flowsheet_data_id").isNull(), F.lit(None).cast("int"))
                 .otherwise(F.coalesce(F.col("_height"), F.lit(0))))
-    out = (visits.withColumn("_record", record).join(heights, "_record", "left")
+    return (visits.withColumn("_record", record).join(heights, "_record", "left")
+            .withColumn("height_captured", captured).drop("_record", "_height"))
+
+
+def measure_capture_audit(t: Tables, start: _dt.date = DEFAULT_AUDIT_START, end: _dt.date = DEFAULT_AUDIT_END,
+                          department_ids: Sequence[int] | None = None, location_ids: Sequence[int] | None = None,
+                          provider_ids: Sequence[str] | None = None) -> DataFrame:
+    """Completed visits in the range, labelled Met / Not Met by whether an accepted height was recorded."""
+    out = (height_capture(t, start, end)
+           .filter(_in_list("department_id", department_ids) & _in_list("provider_id", provider_ids) & _in_list("location_id", location_ids))
            .join(t.patient.select("patient_id", "patient_name", "mrn"), "patient_id", "left")
-           .join(t.provider.select("provider_id", "provider_name"), "provider_id", "left")
-           .withColumn("height_captured", captured))
+           .join(t.provider.select("provider_id", "provider_name"), "provider_id", "left"))
     status = (F.when(F.col("height_captured") == 1, F.lit("Met"))
               .when(F.col("height_captured") == 0, F.lit("Not Met")))
     return out.select("encounter_id", "patient_id", "patient_name", "mrn", "contact_date", "department_id",
@@ -147,6 +157,25 @@ def measure_capture_audit(t: Tables, start: _dt.date = DEFAULT_AUDIT_START, end:
                       "height_captured", status.alias("status"))
 
 
+def measure_capture_summary(t: Tables, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+    """Height-capture rate per day at five levels: service area, location, department, provider and recording employee.
+
+    A visit counts once for each employee who recorded anything in it.  A visit
+    without the target of a level is left out of that level only.
+    """
+    visits = height_capture(t, start, end).filter(F.col("height_captured").isNotNull())
+    own = F.array(*[F.struct(F.lit(level).alias("level"), F.col(f"{level}_id").cast("string").alias("target"))
+                    for level in ("service_area", "location", "department", "provider")])
+    recorders = t.flowsheet_value.filter(F.col("user_id").isNotNull()).select(
+        F.col("inpatient_data_id").cast("string").alias("_record"), F.col("user_id").alias("target")).distinct()
+    by_place = visits.select("contact_date", "height_captured", F.inline(own)).filter(F.col("target").isNotNull())
+    by_employee = (visits.join(recorders, F.col("flowsheet_data_id").cast("string") == F.col("_record"))
+                   .select("contact_date", "height_captured", F.lit("employee").alias("level"), "target"))
+    rates = (by_place.unionByName(by_employee).groupBy("level", "target", F.col("contact_date").alias("interval_date"))
+             .agg(F.count(F.lit(1)).alias("visits"), F.sum("height_captured").alias("met")))
+    return rates.withColumn("met_rate", F.col("met") / F.col("visits"))
+
+
 def education_minutes(t: Tables, user_id: str, measure_id: str = EDUCATION_MEASURE,
                       codes: Sequence[str] = EDUCATION_CODES,
                       since: _dt.date = DEFAULT_EDUCATION_SINCE) -> DataFrame:
@@ -195,6 +224,10 @@ def run_measure_capture_audit(spark: SparkSession, tables_dir: str) -> DataFrame
     return measure_capture_audit(Tables(spark, tables_dir))
 
 
+def run_measure_capture_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measure_capture_summary(Tables(spark, tables_dir))
+
+
 def run_education_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return education_minutes(t, most_active_recorder(t) or "")
@@ -255,6 +288,25 @@ FROM v LEFT JOIN patient p ON p.patient_id = v.patient_id LEFT JOIN department d
 LEFT JOIN provider pr ON pr.provider_id = v.provider_id
 """
 
+MEASURE_CAPTURE_SUMMARY_SQL = f"""
+WITH v AS (
+  SELECT e.*, d.service_area_id, d.location_id, (flowsheet_data_id IN (
+           SELECT inpatient_data_id FROM flowsheet_value
+           WHERE trim(measure_id) = '11' AND lower(rtrim(is_accepted)) = 'y' AND trim(value) <> ''))::INTEGER AS hc
+  FROM {_CURRENT_SQL} e LEFT JOIN department d ON d.department_id = e.department_id
+  WHERE lower(rtrim(appt_status)) = 'completed' AND flowsheet_data_id IS NOT NULL
+),
+x AS (
+  {" UNION ALL ".join(f"SELECT '{level}' AS level, {level}_id::VARCHAR AS target, contact_date, hc FROM v"
+                      for level in ("service_area", "location", "department", "provider"))}
+  UNION ALL
+  SELECT 'employee', u.user_id, contact_date, hc
+  FROM v JOIN (SELECT DISTINCT inpatient_data_id, user_id FROM flowsheet_value) u ON u.inpatient_data_id = v.flowsheet_data_id
+)
+SELECT level, target, contact_date AS interval_date, count(*) AS visits, sum(hc) AS met, sum(hc) / count(*) AS met_rate
+FROM x WHERE target IS NOT NULL GROUP BY ALL
+"""
+
 EDUCATION_MINUTES_SQL = f"""
 WITH u AS (SELECT user_id FROM flowsheet_value WHERE measure_id = '7451' AND user_id IS NOT NULL
            GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),

@@ -29,6 +29,8 @@ from carepath.sources.tables import Tables
 
 DEFAULT_START = _dt.date(2022, 1, 1)
 DEFAULT_END = _dt.date(2022, 12, 31)
+# Kind of ledger line that marks a voided charge.
+VOIDED_CHARGE = "Voided Charge [10]"
 
 LEDGER_COLUMNS = [
     "line_id", "transaction_id", "account_id", "encounter_id", "patient_name", "service_date",
@@ -53,7 +55,7 @@ def allocated_lines(detail: DataFrame) -> DataFrame:
                          first_only("charge_amount").alias("charge_amt2"),
                          first_only("insurance_paid").alias("insurance_payment"),
                          first_only("self_paid").alias("pre_payment")))
-    return allocated.filter(~F.coalesce(text_eq("detail_type", "Voided Charge [10]"), F.lit(False)))
+    return allocated.filter(~F.coalesce(text_eq("detail_type", VOIDED_CHARGE), F.lit(False)))
 
 
 def ledger_lines(t: Tables, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:

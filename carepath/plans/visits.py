@@ -52,14 +52,8 @@ def in_registry(registries: str, registry: str):
     return F.coalesce(F.exists(F.col(registries), lambda r: norm(r) == F.lit(wanted)), F.lit(False))
 
 
-def registry_encounters(t: Tables, as_of: _dt.date = DEFAULT_AS_OF,
-                        registry: str = DEFAULT_REGISTRY) -> DataFrame:
-    """Kept encounters of the registry's patients in the twelve complete months before ``as_of``.
-
-    One row per encounter with patient, provider and ``cpt_codes``: the
-    trimmed codes of its charges (re-sends once, voids included), sorted,
-    repeats kept, joined by ``, ``; NULL when it has none.
-    """
+def registry_visits(t: Tables, as_of: _dt.date = DEFAULT_AS_OF, registry: str = DEFAULT_REGISTRY) -> DataFrame:
+    """Kept encounters of the registry's patients in the twelve complete months before ``as_of``, as stored."""
     start, end = trailing_months(as_of, 12)
     patients = (t.patient.filter(in_registry("registries", registry))
                 .select("patient_id", "mrn", "patient_name"))
@@ -67,11 +61,21 @@ def registry_encounters(t: Tables, as_of: _dt.date = DEFAULT_AS_OF,
     # encounter that was ever dated in it takes part in the choice of the current one.
     in_period = F.col("contact_date").between(F.lit(start), F.lit(end))
     ever_in_period = t.encounter.filter(in_period).select("encounter_id")
-    visits = (current_encounters(t.encounter.join(ever_in_period, "encounter_id", "left_semi"),
-                                 ["patient_id", "contact_date", "appt_time", "date_order", "visit_type",
-                                  "appt_status", "provider_id"])
-              .filter(in_period & kept_visit())
-              .join(patients, "patient_id", "inner"))
+    return (current_encounters(t.encounter.join(ever_in_period, "encounter_id", "left_semi"),
+                               ["patient_id", "contact_date", "appt_time", "date_order", "visit_type",
+                                "appt_status", "provider_id", "department_id"])
+            .filter(in_period & kept_visit())
+            .join(patients, "patient_id", "inner"))
+
+
+def registry_encounters(t: Tables, as_of: _dt.date = DEFAULT_AS_OF,
+                        registry: str = DEFAULT_REGISTRY) -> DataFrame:
+    """The registry's visits, one row each, with patient, provider and ``cpt_codes``.
+
+    These are the trimmed codes of the visit's charges (re-sends once, voids
+    included), sorted, repeats kept, joined by ``, ``; NULL when it has none.
+    """
+    visits = registry_visits(t, as_of, registry)
     providers = t.provider.select("provider_id", "provider_name")
     codes = (distinct_by_key(t.charge.select("transaction_id", "encounter_id", "cpt_code"), "transaction_id")
              .filter(F.col("cpt_code").isNotNull())
@@ -168,11 +172,11 @@ def same_day_patient_days(same_day: DataFrame) -> DataFrame:
                       F.col("_first.encounter_id").alias("first_encounter_id"))
 
 
-def kept_visit_days(t: Tables) -> DataFrame:
-    """Distinct (patient, day) of kept current encounters in any department and on any date."""
-    current = current_encounters(t.encounter, ["patient_id", "contact_date", "appt_status", "visit_type"])
+def kept_visit_days(t: Tables, *columns: str) -> DataFrame:
+    """Distinct (patient, day) and given columns of kept current encounters in any department and on any date."""
+    current = current_encounters(t.encounter, ["patient_id", "contact_date", "appt_status", "visit_type", *columns])
     return (current.filter(kept_visit() & F.col("patient_id").isNotNull())
-            .select("patient_id", "contact_date").distinct())
+            .select("patient_id", "contact_date", *columns).distinct())
 
 
 def mark_returns(population: DataFrame, t: Tables, horizons: tuple[int, ...] = (1, 30, 60, 90)) -> DataFrame:
@@ -225,6 +229,33 @@ def return_visit_rates(population: DataFrame, t: Tables,
         *[F.round(F.col(f"returned_{h}") / F.col("encounters"), 4).alias(f"rate_{h}") for h in horizons])
 
 
+def service_crossover(t: Tables, as_of: _dt.date = DEFAULT_AS_OF, registry: str = DEFAULT_REGISTRY,
+                      horizons: tuple[int, ...] = (1, 30, 60, 90)) -> DataFrame:
+    """How many registry visits to one service were followed by a visit to another, within each horizon.
+
+    A visit's service is its department's specialty; ``back_h`` includes visits
+    of the same day.  Both sides are reduced to one row per patient, day and
+    service before they meet, so busy patients do not multiply.
+    """
+    longest = max(horizons)
+    services = t.department.filter(F.col("specialty").isNotNull()).select("department_id", "specialty")
+    index = (registry_visits(t, as_of, registry).join(services, "department_id")
+             .groupBy("patient_id", F.col("contact_date").alias("index_date"), F.col("specialty").alias("from_service"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    other = (kept_visit_days(t, "department_id").join(services, "department_id")
+             .select("patient_id", F.col("contact_date").alias("visit_date"), F.col("specialty").alias("to_service")).distinct())
+    soonest = (join_within_days(index, other, "patient_id", "index_date", "visit_date", 0, longest)
+               .filter("from_service <> to_service")
+               .groupBy("patient_id", "index_date", "from_service", "to_service", "n")
+               .agg(F.min(F.datediff("visit_date", "index_date")).alias("days")))
+    followed = soonest.groupBy("from_service", "to_service").agg(
+        *[F.sum(F.when(F.col("days") <= h, F.col("n")).otherwise(0)).alias(f"back_{h}") for h in horizons])
+    visits = index.groupBy("from_service").agg(F.sum("n").alias("visits"))
+    return (followed.join(visits, "from_service")
+            .select("from_service", "to_service", "visits", *[f"back_{h}" for h in horizons],
+                    (F.col(f"back_{longest}") / F.col("visits")).alias(f"share_{longest}")))
+
+
 def return_visit_chains(population: DataFrame, gap_days: int = 30) -> DataFrame:
     """Runs of a patient's encounters where each follows the previous within ``gap_days``.
 
@@ -311,6 +342,10 @@ def run_return_visit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return return_visit_rates(registry_encounters(t), t)
 
 
+def run_service_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service_crossover(Tables(spark, tables_dir))
+
+
 def run_return_visit_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return return_visit_chains(_population(spark, tables_dir))
 
@@ -450,6 +485,25 @@ SELECT index_month, visit_type, grouping(visit_type) = 1 AS all_types, count(*)
 FROM m GROUP BY GROUPING SETS ((index_month, visit_type), (index_month))
 """
 
+SERVICE_CROSSOVER_SQL = f"""
+WITH v AS (
+  SELECT e.encounter_id, patient_id, contact_date, specialty AS service,
+         appt_status IS NOT NULL AND lower(rtrim(appt_status)) NOT IN ('no show', 'canceled')
+         AND coalesce(lower(rtrim(visit_type)), '') <> 'erroneous encounter' AS kept
+  FROM (SELECT * FROM encounter QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) = 1) e
+  JOIN department USING (department_id) WHERE specialty IS NOT NULL
+),
+i AS (SELECT * FROM v WHERE encounter_id IN (SELECT encounter_id FROM ({REGISTRY_ENCOUNTERS_SQL}))),
+b AS (SELECT i.encounter_id, i.service AS from_service, o.service AS to_service, min(o.contact_date - i.contact_date) AS days
+      FROM i JOIN v o ON o.patient_id = i.patient_id AND o.kept AND o.service <> i.service
+       AND o.contact_date BETWEEN i.contact_date AND i.contact_date + 90 GROUP BY ALL),
+n AS (SELECT service AS from_service, count(*) AS visits FROM i GROUP BY ALL)
+SELECT from_service, to_service, visits,
+       count(*) FILTER (WHERE days <= 1) AS back_1, count(*) FILTER (WHERE days <= 30) AS back_30,
+       count(*) FILTER (WHERE days <= 60) AS back_60, count(*) AS back_90, count(*) / visits AS share_90
+FROM b JOIN n USING (from_service) GROUP BY from_service, to_service, visits
+"""
+
 RETURN_VISIT_CHAINS_SQL = f"""
 WITH pop AS ({REGISTRY_ENCOUNTERS_SQL}),
 o AS (

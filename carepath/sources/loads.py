@@ -281,17 +281,17 @@ PAYMENT_LOAD = LoadSpec(
     partition_by="paid_month")
 
 
-def _load_charged(raw: DataFrame, t: Tables, transaction: Column, spec: LoadSpec, out_dir: str, load_id: str | None) -> LoadResult:
-    """A load whose rows must each name a charge: those whose ``transaction`` matches none go to quarantine too."""
+def _charged(raw: DataFrame, t: Tables, transaction: Column, spec: LoadSpec) -> tuple[DataFrame, LoadSpec]:
+    """Rows that must each name a charge, and their load with a check for those whose ``transaction`` matches none."""
     charges = t.charge.select(F.col("transaction_id").alias("_charge")).distinct()
     orphan = F.col("_transaction").isNotNull() & F.col("_charge").isNull()
     matched = raw.withColumn("_transaction", transaction).join(charges, F.col("_transaction") == F.col("_charge"), "left")
-    return run_load(matched, spec._replace(checks=[*spec.checks, ("transaction matches no charge", lambda: orphan)]), out_dir, load_id)
+    return matched, spec._replace(checks=[*spec.checks, ("transaction matches no charge", lambda: orphan)])
 
 
 def load_ledger(t: Tables, out_dir: str, load_id: str | None = None) -> LoadResult:
     """Ledger load: malformed lines and lines whose transaction matches no charge go to quarantine."""
-    return _load_charged(t.ledger_line, t, F.col("transaction_id"), LEDGER_LOAD, out_dir, load_id)
+    return run_load(*_charged(t.ledger_line, t, F.col("transaction_id"), LEDGER_LOAD), out_dir, load_id)
 
 
 def load_payments(t: Tables, out_dir: str, load_id: str | None = None) -> LoadResult:
@@ -300,7 +300,14 @@ def load_payments(t: Tables, out_dir: str, load_id: str | None = None) -> LoadRe
     Rows in which one of them is missing or unreadable, or whose reference
     matches no charge, go to quarantine as delivered.
     """
-    return _load_charged(t.payment_extract, t, parse_id("transaction_ref"), PAYMENT_LOAD, out_dir, load_id)
+    return run_load(*_charged(t.payment_extract, t, parse_id("transaction_ref"), PAYMENT_LOAD), out_dir, load_id)
+
+
+def valid_payments(t: Tables) -> DataFrame:
+    """The payments that ``load_payments`` would store, for reports that need them without a load."""
+    payments, spec = _charged(t.payment_extract, t, parse_id("transaction_ref"), PAYMENT_LOAD)
+    good, _ = split_bad_rows(coerce_types(payments, spec.parsed), spec.checks)
+    return _one_per_key(_payment_columns(good), spec.key, spec.newest)
 
 
 def _table_load(spec: LoadSpec) -> Callable[[Tables, str, str | None], LoadResult]:
