@@ -12,7 +12,7 @@ from carepath.session import file_system, scratch_path
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def write_stage(df: DataFrame, name: str) -> str:
+def write_stage(df: DataFrame, name: str, *partition_by: str) -> str:
     """Write an intermediate result to a new folder under the shared working folder, and name that folder.
 
     The shuffle files of the stage are of no use once it is written, so Spark is
@@ -23,22 +23,25 @@ def write_stage(df: DataFrame, name: str) -> str:
     usual = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, usual)
     return path
 
 
-def materialize_stage(df: DataFrame, name: str) -> DataFrame:
+def materialize_stage(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write an intermediate result once to the shared working folder and read it back.
 
     Several reports can then read the stage without recomputing it, and its
     lineage is cut: a lost executor re-reads the stage, not the raw tables.
     Each call writes a new folder, so a running report never sees a stage
     replaced under it.  A job that ends before its stages are of no more use
-    takes them from ``Stages`` instead, which removes them.
+    takes them from ``Stages`` instead, which removes them.  A reader that
+    filters on one of the ``partition_by`` columns opens only the files it needs.
     """
-    return df.sparkSession.read.parquet(write_stage(df, name))
+    path, reader = write_stage(df, name, *partition_by), df.sparkSession.read
+    # A partitioned stage without rows has no files to take a schema from.
+    return (reader.schema(df.schema) if partition_by else reader).parquet(path)
 
 
 class Stages:
