@@ -21,9 +21,9 @@ BITS_PER_VALUE = 16
 PROBES = 3
 
 
-def bits_for(n_values: int) -> int:
-    """Filter size for that many values: a power of two, at most ``MAX_BITS`` (4 MB)."""
-    return min(MAX_BITS, 1 << max(16, int(n_values * BITS_PER_VALUE - 1).bit_length()))
+def bits_for(n_values: int, most: int = MAX_BITS) -> int:
+    """Filter size for that many values: a power of two, at most ``most`` (by default 4 MB)."""
+    return min(most, 1 << max(16, int(n_values * BITS_PER_VALUE - 1).bit_length()))
 
 
 def _probes(values: np.ndarray, n_bits: int) -> Iterator[np.ndarray]:

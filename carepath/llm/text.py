@@ -124,12 +124,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def materialize_texts(df: DataFrame, name: str) -> DataFrame:
+def materialize_texts(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """``materialize_stage`` for a stage that hands whole texts, or as long lists, to Python: fewer rows to a batch, so less memory."""
     conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     usual = conf.get(key)
     conf.set(key, str(TEXTS_PER_BATCH))
     try:
-        return materialize_stage(df, name)
+        return materialize_stage(df, name, *partition_by)
     finally:
         conf.set(key, usual)

@@ -200,6 +200,20 @@ def test_repeated_lines(docs, texts, nothing):
     assert lines.line_report(nothing).count() == 0 and set(docs.columns) < set(lines.drop_repeated_lines(docs).columns)
 
 
+def test_line_filters_grow_with_the_lines(spark, monkeypatch):
+    rng = random.Random(3)
+    shared = [" ".join(prose(rng, 12)) for _ in range(40)]
+    # Filters of 65,536 bits have room for 4,096 lines; these texts have 24,000, nearly all of them different.
+    texts = {k: "\n".join([" ".join(prose(rng, 12)) for _ in range(80)] + [shared[k % 40]]) for k in range(300)}
+    docs = spark.createDataFrame([*texts.items(), (None, shared[0]), (2**60 + 1, shared[1])], "doc_id long, text string")
+    suspects, write = [], lines.write_stage
+    monkeypatch.setattr(lines, "write_stage", lambda df, name: suspects.append(write(df, name)) or suspects[-1])
+    lost = {r.doc_id: len(r["keys"]) for r in lines.repeated_lines(docs, part_bits=1 << 16).collect()}
+    keeper = {line: max(k for k in texts if k % 40 == at) for at, line in enumerate(shared)} | {shared[1]: 2**60 + 1}
+    assert lost == {k: 1 for k in texts if keeper[shared[k % 40]] != k}
+    assert len(suspects) > 4 and spark.read.parquet(*suspects).count() < 302 + 0.02 * 24_000
+
+
 def test_repeated_passages(docs, texts, nothing):
     found = {r.doc_id: (r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()}
     assert {k: found[k] for k in range(70, 74)} == {70 + k: (30 + k, 90 + k) for k in range(4)}
