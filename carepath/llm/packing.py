@@ -3,8 +3,9 @@
 All documents of a batch are padded to its bucket's length.  A histogram of the
 lengths of the whole corpus goes into a dynamic program that finds the bucket
 boundaries with the least padding.  Within a bucket, documents follow one
-another in a random but repeatable order, and every batch but the bucket's last
-holds as many as the token budget allows.
+another in random order, each row with a place of its own, so that the copies of
+a repeated document end up in different batches.  Every batch but the bucket's
+last holds as many as the token budget allows.
 """
 
 from __future__ import annotations
@@ -66,18 +67,19 @@ def pack_documents(docs: DataFrame, length: Column | None = None, token_budget:
     together stay within ``token_budget``; a longer document has a batch of its
     own.  Null and empty texts have length 0 and join the shortest bucket.
     ``batch_id`` is unique over all buckets; ``slot`` counts from 0 in a batch.
+    The same files read with the same settings give the same batches.
     """
     spark = docs.sparkSession
     length = word_count(F.col("text")) if length is None else F.coalesce(length.cast("long"), F.lit(0).cast("long"))
-    lengths = materialize_stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), length.alias("length")), "lengths")
+    key = mix_key(F.concat_ws(" ", "doc_id", F.monotonically_increasing_id()), seed)
+    lengths = materialize_stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), length.alias("length"), key.alias("key")), "lengths")
     steps = (lengths.groupBy(length_step(F.col("length")).alias("step"))
              .agg(F.max("length").alias("length"), F.count("*").alias("n")).orderBy("length").collect())
     bounds = best_boundaries(np.array([r.length for r in steps], float), np.array([r.n for r in steps], float), n_buckets) or [0]
 
     ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = mix_key(F.col("doc_id"), seed)
     bucket = sum((F.when(F.col("length") > b, 1).otherwise(0) for b in bounds[:-1]), F.lit(0))
-    keyed = lengths.select("doc_id", "length", key.alias("key"), key_range(key, ranges).alias("key_range"), bucket.alias("bucket"))
+    keyed = lengths.select("doc_id", "length", "key", key_range(F.col("key"), ranges).alias("key_range"), bucket.alias("bucket"))
     counts = materialize_stage(keyed.groupBy("bucket", "key_range").agg(F.count("*").alias("n")), "pack-ranges")
     before = F.sum("n").over(Window.partitionBy("bucket").orderBy("key_range")) - F.col("n")
     starts = materialize_stage(counts.select(F.col("bucket").alias("b"), F.col("key_range").alias("r"), before.alias("before")),

@@ -29,6 +29,8 @@ from carepath.sources.tables import table_scan
 
 SHINGLE_WORDS = 3
 PERCENT = 90
+#: Sets below this similarity can be more than one size level apart and would not meet.
+LEAST_PERCENT = 67
 #: Members of the sets compared in one task; larger groups are split into pairs of blocks of half that size.
 GROUP_MEMBERS = 8_000_000
 #: How often a group's leader is replaced by the leader it has itself.
@@ -112,7 +114,8 @@ def _sketched(size: int, percent: int):
 
 def _id_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        yield mixed(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+        # With nulls in it, a column would turn into floats, which cannot tell large ids apart.
+        yield mixed(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
 
 
 def _sets_of(wanted, size: int):
@@ -261,8 +264,11 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     is the smallest ``doc_id`` that links lead to.  A text with fewer words is
     one shingle; null and empty texts have none and link with nothing.  Equal
     sets are joined first and compared once.  Rows repeated under one ``doc_id``
-    are compared each with its own text.
+    are compared each with its own text; one without a ``doc_id`` is in no group.
+    ``percent`` must be at least ``LEAST_PERCENT``.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}")
     sketches = materialize_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                                  .mapInArrow(_sketched(size, percent), _SKETCH),
                                  "sketches")

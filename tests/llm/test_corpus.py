@@ -95,6 +95,14 @@ def test_packing(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_copies_of_a_document_are_in_different_batches(spark):
+    # Made-up rows: 400 documents of 100 words, each three times, and rows without an id.
+    rows = [(k % 400, "word " * 100) for k in range(1200)] + [(None, "word " * 100)] * 300
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), token_budget=1000).collect()
+    together = Counter((r.doc_id, r.batch_id) for r in packed if r.doc_id is not None)
+    assert len(packed) == 1500 and sum(n > 1 for n in together.values()) < 40
+
+
 def test_bucket_boundaries_pad_least():
     from itertools import combinations
     lengths, counts = np.array([1.0, 2, 5, 9, 10, 30]), np.array([5.0, 1, 7, 2, 2, 1])
@@ -175,6 +183,18 @@ def test_similar_documents(docs, texts, nothing, size, percent):
     assert similar.similar_documents(nothing).count() == 0
 
 
+def test_large_ids_beside_missing_ones(spark):
+    rng = random.Random(5)
+    words, first = prose(rng, 300), 2**60 + 1
+    texts = [" ".join([*words[:at], "changed", *words[at + 1:]]) for at in (10, 100, 200)]
+    rows = [(first, texts[0]), (first + 1, texts[1]), (None, texts[2]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in similar.similar_documents(docs).collect() if r.doc_id}
+    assert got == {first: first, first + 1: first}
+    with pytest.raises(ValueError):
+        similar.similar_documents(docs, percent=50)
+
+
 def test_links_within_a_group():
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64))
